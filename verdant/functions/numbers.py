@@ -91,5 +91,5 @@ def sql_exact_mean(expr: str, scale: int = 6) -> str:
     n = f"count({expr})"
     return (
         f"(CAST(sign({total}) * ((2 * abs({total}) + {n}) // (2 * {n})) AS DECIMAL(38,0))"
-        f" * CAST(1 AS DECIMAL(38,{scale})) / {unit})"
+        f" * CAST({1 / unit:.{scale}f} AS DECIMAL(38,{scale})))"
     )
