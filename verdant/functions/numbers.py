@@ -93,3 +93,17 @@ def sql_exact_mean(expr: str, scale: int = 6) -> str:
         f"(CAST(sign({total}) * ((2 * abs({total}) + {n}) // (2 * {n})) AS DECIMAL(38,0))"
         f" * CAST({1 / unit:.{scale}f} AS DECIMAL(38,{scale})))"
     )
+
+
+def sql_parse_report_number(expr: str, scale: int = 4) -> str:
+    """DuckDB form of ``parse_report_number`` (comma rule) for test SQL."""
+    t = f"translate({expr}, chr(8722) || ' ' || chr(9) || chr(160) || chr(8239), '-')"
+    wrapped = f"(starts_with({t}, '(') AND ends_with({t}, ')'))"
+    body = f"(CASE WHEN {wrapped} THEN substr({t}, 2, length({t}) - 2) ELSE {t} END)"
+    norm = f"(CASE WHEN contains({body}, ',') THEN translate({body}, ',.', '.') ELSE {body} END)"
+    unsigned = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+    num = f"TRY_CAST({norm} AS DECIMAL(38,{scale}))"
+    return (
+        f"(CASE WHEN {wrapped} THEN (CASE WHEN regexp_full_match({norm}, '{unsigned}') THEN -{num} END)"
+        f" ELSE (CASE WHEN regexp_full_match({norm}, '[+-]?{unsigned}') THEN {num} END) END)"
+    )
