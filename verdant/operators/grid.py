@@ -46,8 +46,13 @@ def header_years(grid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, min_ye
 
 def unpivot_cells(df: DataFrame, ids: Sequence[str], columns: Sequence[str] = VALUE_COLUMNS,
                   keep_null: bool = False) -> DataFrame:
-    """``(ids..., col_key, value_text)`` rows for the given cell columns."""
-    out = df.unpivot(list(ids), list(columns), "col_key", "value_text")
+    """``(ids..., col_key, value_text)`` rows for the given cell columns.
+
+    Written as ``inline`` over an array of structs (a Generate), which keeps
+    the typing expressions that follow inside generated code.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("col_key"), F.col(c).alias("value_text")) for c in columns])
+    out = df.select(*ids, F.inline(pairs))
     return out if keep_null else out.filter(F.col("value_text").isNotNull())
 
 

@@ -39,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    A session in local mode without either gets a fresh local folder (one
+    machine is all its executors); a cluster session must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,19 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="verdant-ckpt-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
     )
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder, creating a local one only when none is set."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        folder = tempfile.mkdtemp(prefix="verdant-ckpt-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return shared_dir(spark)
+    """Return the shared folder, creating a local one only in local mode."""
+    return shared_dir(spark)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
