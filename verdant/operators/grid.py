@@ -57,8 +57,14 @@ def unpivot_cells(df: DataFrame, ids: Sequence[str], columns: Sequence[str] = VA
 
 
 def distinct_rows(grid: DataFrame) -> DataFrame:
-    """One row per (file, sheet, row number); rows sharing those are copies of one staged row."""
-    return grid.dropDuplicates(ROW_KEY)
+    """One row per (file, sheet, row number).
+
+    Staged rows sharing those keys are copies of one row, so a plain
+    ``distinct`` gives the same result as deduplicating on the key, and it
+    runs as a hash aggregation (a key-based ``dropDuplicates`` would need a
+    sort-based one to carry the 28 text cells).
+    """
+    return grid.distinct()
 
 
 def cells_array(prefix: str = "") -> Column:
