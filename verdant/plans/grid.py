@@ -130,7 +130,10 @@ def sheet_counts(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def first_sheet_rows(grid: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows, by (row_num, source_file), of each edition's first sheet by name."""
-    first = grid.groupBy("year_label").agg(F.min("sheet_name").alias("sheet_name"))
+    # Distinct (edition, sheet) pairs first: a hash aggregation that shrinks the
+    # grid to a few rows before the string minimum is taken.
+    first = grid.select("year_label", "sheet_name").distinct().groupBy("year_label").agg(
+        F.min("sheet_name").alias("sheet_name"))
     rows = grid.join(first, ["year_label", "sheet_name"], "left_semi")
     w = Window.partitionBy("year_label").orderBy("row_num", "source_file")
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select(

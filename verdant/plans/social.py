@@ -182,18 +182,31 @@ def _latest_mart_year(marts: DataFrame) -> Column:
 
 
 def cards_global(marts: DataFrame) -> DataFrame:
-    """Card rows of every wide table that has the single latest year."""
+    """Card rows of every wide table that has the single latest year.
+
+    One aggregation over the marts' rows at the latest year builds every
+    card's metric columns at once; each card then expands to its metrics (a
+    missing metric gives a NULL value).
+    """
     y = _latest_mart_year(marts)
-    parts = []
+    latest = marts.filter(F.col("year") == y)
+    aggs = []
+    for card, table in CARDS:
+        mart_name, columns = WIDE_TABLES[table]
+        for col, metric, how in columns:
+            v = F.when((F.col("mart") == mart_name) & (F.col("metric") == metric), F.col("value_num"))
+            agg = F.sum(v) if how == "sum" else F.try_divide(F.sum(v), F.count(v))
+            aggs.append(agg.cast(DEC).alias(f"{card}__{col}"))
+    wide = latest.groupBy("mart", "year").agg(*aggs)
+    per_card = None
     for card, table in CARDS:
-        cols = [c for c, _, _ in WIDE_TABLES[table][1]]
-        wide = widen(marts, table).filter(F.col("year") == y)
-        parts.append(wide.unpivot(["year"], cols, "metric", "value_num").select(
-            F.lit(card).alias("card"), "year", "metric", "value_num"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("value_pct", F.lit(None).cast(DEC))
+        mart_name, columns = WIDE_TABLES[table]
+        entries = F.array(*[F.struct(F.lit(col).alias("metric"), F.col(f"{card}__{col}").alias("value_num"))
+                            for col, _, _ in columns])
+        per_card = (F.when(F.col("mart") == mart_name, entries) if per_card is None
+                    else per_card.when(F.col("mart") == mart_name, entries))
+    return wide.select(F.col("mart").alias("card"), "year", F.inline(per_card)).withColumn(
+        "value_pct", F.lit(None).cast(DEC))
 
 
 def sections(marts: DataFrame) -> DataFrame:
