@@ -17,6 +17,7 @@ from verdant.functions.rules import (
     GOVERNANCE_CURRENCY, GOVERNANCE_RATE, GOVERNANCE_TOPICS, GOVERNANCE_TOTAL, any_keyword, match_first,
     sql_any_keyword, sql_match_first,
 )
+from verdant.operators.quality import density
 from verdant.sources.publish import publish
 from verdant.sources.tables import Tables
 
@@ -121,7 +122,7 @@ def governance_recent_marts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def governance_density(spark: SparkSession, base: str) -> DataFrame:
-    return Tables(spark, base).governance_facts.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
+    return density(Tables(spark, base).governance_facts)
 
 
 def governance_top_outliers(spark: SparkSession, base: str) -> DataFrame:

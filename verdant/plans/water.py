@@ -19,6 +19,7 @@ from verdant.functions.rules import (
 )
 from verdant.functions.text import cut
 from verdant.operators.latest import keep_latest
+from verdant.operators.quality import density, duplicate_keys, ordered_sample, table_extent, text_report, trailing_years
 from verdant.operators.reconcile import action_counts, differs, next_ids, reconcile
 from verdant.sources.publish import publish
 from verdant.sources.tables import Tables
@@ -164,54 +165,35 @@ def sync_water(stored: DataFrame, source: DataFrame, run_ts: Column) -> DataFram
     )
 
 
-def _text(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("string")
-
-
 def qa_filtered_report(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Text report over tagging, collapsed facts, yearly and sheet totals, and the stored extent."""
-    tags = water_flag_totals(facts).select(F.lit("tag_counts").alias("section"),
-                                           _text("flag").alias("k1"), _text("row_count").alias("k2"))
     collapsed = collapse_water(filter_water(tag_water(facts)))
-    peek = collapsed.orderBy(F.col("year").desc_nulls_last(), F.col("sheet_name").asc_nulls_first(),
-                             F.col("row_label").asc_nulls_first()).limit(200).select(
-        F.lit("yearly_peek").alias("section"), _text("sheet_name").alias("k1"), _text("year").alias("k2"),
-        cut("row_label", 300).alias("k3"), _text("value").alias("k4"))
-    totals = sum_by_year(stored).orderBy(F.col("year").desc_nulls_last()).limit(25).select(
-        F.lit("totals_by_year").alias("section"), _text("year").alias("k1"), _text("water_m3").alias("k2"))
-    by_sheet = sum_by_sheet_year(stored).select(
-        F.lit("by_sheet_year").alias("section"), _text("sheet_name").alias("k1"), _text("year").alias("k2"),
-        _text("water_m3").alias("k3"))
-    extent = stored.agg(F.count(F.lit(1)).alias("n"), F.min("year").alias("lo"), F.max("year").alias("hi")).select(
-        F.lit("table_counts").alias("section"), F.lit("water_yearly").alias("k1"), _text("n").alias("k2"),
-        _text("lo").alias("k3"), _text("hi").alias("k4"))
-    return _stack([tags, peek, totals, by_sheet, extent])
+    peek = ordered_sample(collapsed, [F.col("year").desc_nulls_last(), F.col("sheet_name").asc_nulls_first(),
+                                      F.col("row_label").asc_nulls_first()], 200)
+    latest_years = ordered_sample(sum_by_year(stored), [F.col("year").desc_nulls_last()], 25)
+    extent = table_extent(stored)
+    return text_report({
+        "tag_counts": water_flag_totals(facts),
+        "yearly_peek": peek.select("sheet_name", "year", cut("row_label", 300), "value"),
+        "totals_by_year": latest_years,
+        "by_sheet_year": sum_by_sheet_year(stored),
+        "table_counts": extent.select(F.lit("water_yearly"), "row_count", "first_year", "last_year"),
+    })
 
 
 def qa_final_report(stored: DataFrame, current_year: int) -> DataFrame:
     """Text report on the stored table: density, duplicate keys, recent rows, largest values."""
-    counts = stored.groupBy("year").count().select(
-        F.lit("counts_by_year").alias("section"), _text("year").alias("k1"), _text("count").alias("k2"))
-    dups = stored.groupBy(*NATURAL_KEY).count().filter(F.col("count") > 1).select(
-        F.lit("dup_natural_keys").alias("section"), _text("sheet_name").alias("k1"), _text("year").alias("k2"),
-        cut("row_label", 280).alias("k3"), _text("count").alias("k4"))
-    recent = stored.filter(F.col("year") >= current_year - 5).select(
-        F.lit("recent_sample").alias("section"), _text("sheet_name").alias("k1"), _text("year").alias("k2"),
-        cut("row_label", 280).alias("k3"), _text("value").alias("k4"))
-    top = stored.filter(F.col("value").isNotNull()).orderBy(
+    top = ordered_sample(stored.filter(F.col("value").isNotNull()), [
         F.col("value").desc(), F.col("sheet_name").asc_nulls_first(), F.col("year").asc_nulls_first(),
-        F.col("row_label").asc_nulls_first(), F.col("water_yearly_id").asc_nulls_first(),
-    ).limit(50).select(
-        F.lit("top_outliers").alias("section"), _text("sheet_name").alias("k1"), _text("year").alias("k2"),
-        cut("row_label", 280).alias("k3"), _text("value").alias("k4"))
-    return _stack([counts, dups, recent, top])
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("section", *[F.col(k).cast("string").alias(k) for k in ("k1", "k2", "k3", "k4")])
+        F.col("row_label").asc_nulls_first(), F.col("water_yearly_id").asc_nulls_first()], 50)
+    rows = ["sheet_name", "year", cut("row_label", 280), "value"]
+    return text_report({
+        "counts_by_year": density(stored),
+        "dup_natural_keys": duplicate_keys(stored, NATURAL_KEY).select(
+            "sheet_name", "year", cut("row_label", 280), "count"),
+        "recent_sample": trailing_years(stored, 5, current_year).select(*rows),
+        "top_outliers": top.select(*rows),
+    })
 
 
 # ---------------------------------------------------------------------------
