@@ -51,10 +51,11 @@ def text_report(sections: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, frame in sections.items():
         cols = frame.columns[: len(REPORT_KEYS)]
-        part = frame.select(F.lit(name).alias("section"),
-                            *[F.col(c).cast("string").alias(REPORT_KEYS[i]) for i, c in enumerate(cols)])
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out.select("section", *[F.col(k).cast("string").alias(k) for k in REPORT_KEYS])
+        keys = [F.col(cols[i]).cast("string") if i < len(cols) else F.lit(None).cast("string")
+                for i in range(len(REPORT_KEYS))]
+        part = frame.select(F.lit(name).alias("section"), *[k.alias(REPORT_KEYS[i]) for i, k in enumerate(keys)])
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def union_editions(grids: Mapping[int, DataFrame]) -> DataFrame:
