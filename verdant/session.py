@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "verdant") -> SparkSession:
-    """A local session with settings sized for small inputs."""
+def local_session(cores: int = 8, app: str = "verdant", conf: dict[str, str] | None = None) -> SparkSession:
+    """A local session with settings sized for small inputs; ``conf`` adds settings."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -29,6 +29,8 @@ def local_session(cores: int = 8, app: str = "verdant") -> SparkSession:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_shared_dir(spark)
