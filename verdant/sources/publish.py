@@ -2,16 +2,26 @@
 
 Each run writes to a fresh folder under the shared folder, so a stopped run
 never touches what an earlier run published, and reading the written files
-cuts the lineage of what follows.
+cuts the lineage of what follows. After the data is written, one row
+``(name, path, published_at)`` is appended to a publish log; readers take the
+newest logged path, so a run that stopped before logging is never read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from verdant.session import run_folder
+from verdant.session import run_folder, shared_dir
+
+LOG_SCHEMA = "name string, path string, published_at timestamp"
+
+
+def publish_log(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/verdant/_published"
 
 
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), view: bool = True) -> DataFrame:
@@ -22,12 +32,23 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), view: bo
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    spark.createDataFrame([(name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(publish_log(spark))
     out = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     if view:
         out.createOrReplaceTempView(name)
     return out
 
 
+def latest_published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete publish of ``name``."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(publish_log(spark)).filter(F.col("name") == name)
+    row = log.agg(F.max_by("path", "published_at")).first()
+    if row is None or row[0] is None:
+        raise LookupError(f"nothing published under {name!r}")
+    return spark.read.parquet(row[0])
+
+
 def published_path(df: DataFrame) -> str | None:
     """The folder a published DataFrame was read from, if any."""
     files = df.inputFiles()
