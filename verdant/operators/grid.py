@@ -67,5 +67,3 @@ def distinct_rows(grid: DataFrame) -> DataFrame:
     return grid.distinct()
 
 
-def cells_array(prefix: str = "") -> Column:
-    return F.array(*[F.col(f"{prefix}{c}") for c in CELL_COLUMNS])

@@ -140,12 +140,6 @@ def first_sheet_rows(grid: DataFrame, n: int = 10) -> DataFrame:
         "year_label", "sheet_name", "row_num", "c01", "c02", "c03", "c04", "c05", "source_file")
 
 
-def header_names(grid: DataFrame) -> DataFrame:
-    """Per sheet, row 1's cells as column names (``Unnamed: k-1`` when missing)."""
-    row1 = distinct_rows(grid.filter(F.col("row_num") == 1)).select(*SHEET_KEY, *CELL_COLUMNS)
-    return row1
-
-
 def column_types(grid: DataFrame) -> DataFrame:
     """Per sheet and position 1..28: column name from row 1, numeric or text type, non-NULL count.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from verdant.functions.numbers import parse_plain_decimal, sql_exact_mean
+from verdant.functions.numbers import exact_mean, parse_plain_decimal, sql_exact_mean
 from verdant.functions.rules import (
     SAFETY_GROUPS, SAFETY_KEYWORDS, SAFETY_PERCENT, SAFETY_RULES, TRAINING_CORE, TRAINING_GROUPS,
     TRAINING_HOURS, TRAINING_PARTICIPANTS, TRAINING_PER_EMPLOYEE, TRAINING_PERCENT, TRAINING_WORDS,
@@ -172,8 +172,8 @@ def widen(marts: DataFrame, table: str) -> DataFrame:
     aggs = []
     for col, metric, how in columns:
         v = F.when(F.col("metric") == metric, F.col("value_num"))
-        agg = F.sum(v) if how == "sum" else F.try_divide(F.sum(v), F.count(v))
-        aggs.append(agg.cast(DEC).alias(col))
+        agg = F.sum(v).cast(DEC) if how == "sum" else exact_mean(v)
+        aggs.append(agg.alias(col))
     return rows.groupBy("year").agg(*aggs)
 
 
@@ -195,8 +195,8 @@ def cards_global(marts: DataFrame) -> DataFrame:
         mart_name, columns = WIDE_TABLES[table]
         for col, metric, how in columns:
             v = F.when((F.col("mart") == mart_name) & (F.col("metric") == metric), F.col("value_num"))
-            agg = F.sum(v) if how == "sum" else F.try_divide(F.sum(v), F.count(v))
-            aggs.append(agg.cast(DEC).alias(f"{card}__{col}"))
+            agg = F.sum(v).cast(DEC) if how == "sum" else exact_mean(v)
+            aggs.append(agg.alias(f"{card}__{col}"))
     wide = latest.groupBy("mart", "year").agg(*aggs)
     per_card = None
     for card, table in CARDS:

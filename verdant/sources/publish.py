@@ -49,7 +49,3 @@ def latest_published(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(row[0])
 
 
-def published_path(df: DataFrame) -> str | None:
-    """The folder a published DataFrame was read from, if any."""
-    files = df.inputFiles()
-    return files[0].rsplit("/", 1)[0] if files else None
