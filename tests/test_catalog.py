@@ -61,3 +61,24 @@ def test_refresh_then_rerun_is_quiet(spark, sf001):
     winner = valid.orderBy(F.col("seq").desc()).first()
     row = first.filter((F.col("year_label") == winner.year_label) & (F.col("sheet_name") == winner.sheet_name)).first()
     assert (row.category, row.source_file) == (winner.category, winner.source_file)
+
+
+def test_summary_is_the_same_with_narrow_seq_ranges(spark, odd):
+    from tests.compare import bag
+    from verdant.sources.tables import Tables
+    t = Tables(spark, odd)
+    entries = catalog.listing_entries(t.sheet_listing)
+    wide = catalog.upsert_summary(t.sheet_catalog, entries)
+    narrow = catalog.upsert_summary(t.sheet_catalog, entries, seq_range=3)
+    assert bag(wide.collect()) == bag(narrow.collect())
+
+
+def test_previous_entry_across_ranges(spark):
+    rows = [(1, 2024, "S", "Social", "a"), (2, 2024, "S", "Social", "b"), (7, 2024, "S", "Social", "b"),
+            (8, 2024, "T", "General", "x"), (20, 2024, "S", "Governance", "b")]
+    entries = spark.createDataFrame(rows, "seq bigint, year_label int, sheet_name string, category string, "
+                                          "source_file string")
+    out = {r.seq: (r._has_prev, r._prev_cat, r._prev_src)
+           for r in catalog.previous_entry(entries, seq_range=5).collect()}
+    assert out == {1: (False, None, None), 2: (True, "Social", "a"), 7: (True, "Social", "b"),
+                   8: (False, None, None), 20: (True, "Social", "b")}

@@ -71,20 +71,49 @@ def listing_entries(listing: DataFrame) -> DataFrame:
     return listing.filter(F.col("category").isNotNull())
 
 
-def upsert_summary(catalog: DataFrame, entries: DataFrame) -> DataFrame:
+# Width of the seq ranges that split one key's entries across tasks in the upsert summary.
+SEQ_RANGE = 1_000_000
+
+
+def previous_entry(entries: DataFrame, seq_range: int = SEQ_RANGE) -> DataFrame:
+    """Each entry with the category and file of the entry before it on its key.
+
+    Adds ``_has_prev``, ``_prev_cat`` and ``_prev_src``. A sheet name can recur
+    in every workbook of an edition, so one key may hold a large share of the
+    entries. Entries are therefore grouped by key and ``seq`` range: ``lag``
+    runs inside each (key, range) group, and the first entry of a range takes
+    the last entry of the key's previous non-empty range, found with a window
+    over one summary row per (key, range). No task holds more than one range
+    of a key.
+    """
+    e = entries.withColumn("_range", F.floor(F.col("seq") / seq_range))
+    inner = Window.partitionBy(*CATALOG_KEY, "_range").orderBy("seq")
+    e = e.withColumns({"_lag_seq": F.lag("seq").over(inner), "_lag_cat": F.lag("category").over(inner),
+                       "_lag_src": F.lag("source_file").over(inner)})
+    last = e.groupBy(*CATALOG_KEY, "_range").agg(F.max(F.struct("seq", "category", "source_file")).alias("_last"))
+    across = Window.partitionBy(*CATALOG_KEY).orderBy("_range")
+    carry = last.select(*CATALOG_KEY, "_range", F.lag("_last").over(across).alias("_carry"))
+    e = e.join(carry, [*CATALOG_KEY, "_range"], "left")
+    in_range = F.col("_lag_seq").isNotNull()
+    return e.select(
+        *entries.columns,
+        (in_range | F.col("_carry").isNotNull()).alias("_has_prev"),
+        F.when(in_range, F.col("_lag_cat")).otherwise(F.col("_carry.category")).alias("_prev_cat"),
+        F.when(in_range, F.col("_lag_src")).otherwise(F.col("_carry.source_file")).alias("_prev_src"),
+    )
+
+
+def upsert_summary(catalog: DataFrame, entries: DataFrame, seq_range: int = SEQ_RANGE) -> DataFrame:
     """Inserted, updated and unchanged counts per edition and incoming category.
 
     Entries apply in ``seq`` order; each is compared with the entry before it
     on its key, else with the stored row. NULL reads as empty.
     """
-    w = Window.partitionBy(*CATALOG_KEY).orderBy("seq")
     stored = catalog.select(*CATALOG_KEY, F.col("category").alias("_st_cat"),
                             F.col("source_file").alias("_st_src"), F.lit(True).alias("_stored"))
-    e = entries.select("seq", *CATALOG_KEY, "category", "source_file").withColumns({
-        "_prev_seq": F.lag("seq").over(w), "_prev_cat": F.lag("category").over(w),
-        "_prev_src": F.lag("source_file").over(w),
-    }).join(stored, CATALOG_KEY, "left")
-    has_prev = F.col("_prev_seq").isNotNull()
+    e = previous_entry(entries.select("seq", *CATALOG_KEY, "category", "source_file"), seq_range).join(
+        stored, CATALOG_KEY, "left")
+    has_prev = F.col("_has_prev")
     state_cat = F.when(has_prev, F.col("_prev_cat")).otherwise(F.col("_st_cat"))
     state_src = F.when(has_prev, F.col("_prev_src")).otherwise(F.col("_st_src"))
     empty = F.lit("")
