@@ -84,8 +84,12 @@ def sync_ghg(target_facts: DataFrame, source_facts: DataFrame) -> DataFrame:
     fails the job.
     """
     cols = GHG_KEY + ["derived_unit", "value_text", "value_num"]
-    t = fail_on_duplicate_keys(target_facts.select(*cols).distinct(), GHG_KEY, "stored emissions facts")
-    s = fail_on_duplicate_keys(source_facts.select(*cols).distinct(), GHG_KEY, "new emissions facts")
+    # Partitioning on the merge key once serves the distinct (the key is a subset
+    # of its columns), the duplicate check and the join: one shuffle per side.
+    t = fail_on_duplicate_keys(target_facts.select(*cols).repartition(*GHG_KEY).distinct(), GHG_KEY,
+                               "stored emissions facts")
+    s = fail_on_duplicate_keys(source_facts.select(*cols).repartition(*GHG_KEY).distinct(), GHG_KEY,
+                               "new emissions facts")
 
     def changed(tt: Column, ss: Column) -> Column:
         return (differs(tt["value_num"], ss["value_num"], F.lit(-999999).cast(DecimalType(38, 4)))
