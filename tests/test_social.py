@@ -61,6 +61,7 @@ def test_classification_examples(spark):
         (2022, "Employees (headcount)", "employees (headcount)", "100", "s"),
         (2022, "FTE", "fte", "90.5", "s"),
         (2022, "Share of employees %", "share of employees %", "5", "s"),  # percent-like: skipped
+        (2022, "People trained (FTE)", "people trained (fte)", "8", "s"),  # a training keyword: not headcount
     ])
     marts = {(r.mart, r.metric): r.value_num for r in social.social_marts(facts).collect()}
     assert marts == {

@@ -101,7 +101,10 @@ TRAINING_PARTICIPANTS = ["teilnehmer", "teilnehmende", "participants", "people t
 TRAINING_PERCENT = ["%", " percent", "prozent", "quote", "share"]
 TRAINING_GROUPS = {"hours_total": "count", "participants_total": "count", "hours_per_employee": "rate"}
 
-# Workforce headcount.
+# Workforce headcount. Labels carrying any keyword the training or safety
+# classifications use to assign a class are not headcounts.
+TRAINING_KEYWORDS = (TRAINING_WORDS + TRAINING_CORE + TRAINING_PER_EMPLOYEE + TRAINING_HOURS
+                     + TRAINING_PARTICIPANTS)
 WORKFORCE_PERCENT = ["%", "share", "anteil", "quote", "percent", "prozent"]
 WORKFORCE_RULES = [
     ("FTE", ["fte", "vollzeit", "full-time equivalent"]),

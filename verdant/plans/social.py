@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from verdant.functions.numbers import exact_mean, parse_plain_decimal, sql_exact_mean
 from verdant.functions.rules import (
     SAFETY_GROUPS, SAFETY_KEYWORDS, SAFETY_PERCENT, SAFETY_RULES, TRAINING_CORE, TRAINING_GROUPS,
+    TRAINING_KEYWORDS,
     TRAINING_HOURS, TRAINING_PARTICIPANTS, TRAINING_PER_EMPLOYEE, TRAINING_PERCENT, TRAINING_WORDS,
     WORKFORCE_PERCENT, WORKFORCE_RULES, any_keyword, match_any, match_first, sql_any_keyword,
     sql_match_first,
@@ -81,7 +82,7 @@ def training_type() -> Column:
 def workforce_measure() -> Column:
     """FTE or Persons; NULL for labels that are training, safety, percent-like or unmatched."""
     label = _label()
-    skip = (any_keyword(label, TRAINING_WORDS) | any_keyword(label, SAFETY_KEYWORDS)
+    skip = (any_keyword(label, TRAINING_KEYWORDS) | any_keyword(label, SAFETY_KEYWORDS)
             | any_keyword(label, WORKFORCE_PERCENT))
     return F.when(~skip, match_first(label, WORKFORCE_RULES, default=None))
 
@@ -464,7 +465,7 @@ WHERE is_training AND year IS NOT NULL AND value_num > 0
 
 _WORKFORCE_SQL = f"""
 SELECT year_guess AS year, {_V} AS value_num,
-  CASE WHEN NOT ({sql_any_keyword(_L, TRAINING_WORDS)} OR {sql_any_keyword(_L, SAFETY_KEYWORDS)}
+  CASE WHEN NOT ({sql_any_keyword(_L, TRAINING_KEYWORDS)} OR {sql_any_keyword(_L, SAFETY_KEYWORDS)}
                  OR {sql_any_keyword(_L, WORKFORCE_PERCENT)})
        THEN {sql_match_first(_L, WORKFORCE_RULES, 'none')} END AS measure
 FROM social_facts
