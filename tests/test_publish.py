@@ -11,3 +11,12 @@ def test_latest_publish_wins_and_partitions_keep_columns(spark):
     assert out.columns == ["year_label", "v"]
     latest = latest_published(spark, "publish_test_table")
     assert sorted((r.year_label, r.v) for r in latest.collect()) == [(0, "b"), (1, "b"), (2, "b")]
+
+
+def test_publish_many_logs_the_set_together(spark):
+    from verdant.sources.publish import publish_many
+    a = spark.range(2).select(F.col("id").alias("a"))
+    b = spark.range(3).select(F.col("id").alias("b"))
+    out = publish_many({"publish_set_a": a, "publish_set_b": b})
+    assert out["publish_set_a"].count() == 2 and out["publish_set_b"].count() == 3
+    assert latest_published(spark, "publish_set_b").count() == 3

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.operators.reconcile import next_ids, reconcile
-from verdant.sources.publish import publish
+from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
 
 CATALOG_KEY = ["year_label", "sheet_name"]
@@ -223,9 +223,12 @@ def catalog_refresh(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     t = Tables(spark, base)
     entries = listing_entries(t.sheet_listing)
     valid = entries.filter(is_valid(entries))
-    publish(violations(entries), "catalog_quarantine")
-    publish(upsert_summary(t.sheet_catalog, valid), "catalog_upsert_counts")
-    return publish(upsert_catalog(t.sheet_catalog, valid, _stamp(run_ts)), "sheet_catalog")
+    out = publish_many({
+        "catalog_quarantine": violations(entries),
+        "catalog_upsert_counts": upsert_summary(t.sheet_catalog, valid),
+        "sheet_catalog": upsert_catalog(t.sheet_catalog, valid, _stamp(run_ts)),
+    })
+    return out["sheet_catalog"]
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from verdant.functions.rules import (
     sql_any_keyword, sql_match_first,
 )
 from verdant.operators.quality import density
-from verdant.sources.publish import publish
+from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
 
 DEC = DecimalType(38, 6)
@@ -153,10 +153,12 @@ def governance_latest_counts(spark: SparkSession, base: str) -> DataFrame:
 def governance_marts_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Publish the three marts and the top-five cards; return the marts as one long table."""
     marts = publish(_marts(spark, base), "governance_marts")
-    publish(stream_mart(marts, "count", "measure_group"), "governance_counts")
-    publish(stream_mart(marts, "rate", "rate_metric"), "governance_rates")
-    publish(stream_mart(marts, "amount", "measure_group", "amount_eur"), "governance_amounts")
-    publish(top_topics(marts), "governance_cards")
+    publish_many({
+        "governance_counts": stream_mart(marts, "count", "measure_group"),
+        "governance_rates": stream_mart(marts, "rate", "rate_metric"),
+        "governance_amounts": stream_mart(marts, "amount", "measure_group", "amount_eur"),
+        "governance_cards": top_topics(marts),
+    })
     return marts
 
 

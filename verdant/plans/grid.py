@@ -17,7 +17,7 @@ from verdant.operators.grid import (
     ROW_KEY, SHEET_KEY, VALUE_COLUMNS, distinct_rows, header_years, unpivot_cells,
 )
 from verdant.operators.reconcile import action_counts, differs, fail_on_duplicate_keys, reconcile
-from verdant.sources.publish import publish
+from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import CELL_COLUMNS, GRID_WIDTH, Tables
 
 GHG_SHEET = "Greenhouse Gas Balance"
@@ -210,8 +210,10 @@ def ghg_refresh(spark: SparkSession, base: str) -> DataFrame:
     before = ghg_facts(t.sheet_rows, units)
     after = ghg_facts(replace_sheets(t.sheet_rows, t.reload_rows, t.reload_sheets), units)
     changes = publish(sync_ghg(before, after), "ghg_changes")
-    publish(changes.filter(F.col("action") != "delete").drop("action"), "ghg_balance_yearly")
-    publish(action_counts(changes), "ghg_sync_counts")
+    publish_many({
+        "ghg_balance_yearly": changes.filter(F.col("action") != "delete").drop("action"),
+        "ghg_sync_counts": action_counts(changes),
+    })
     return changes
 
 

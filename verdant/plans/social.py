@@ -23,7 +23,7 @@ from verdant.functions.rules import (
     sql_match_first,
 )
 from verdant.functions.text import cut
-from verdant.sources.publish import publish
+from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
 
 DEC = DecimalType(38, 6)
@@ -303,11 +303,10 @@ def social_cards_handoff(spark: SparkSession, base: str) -> DataFrame:
     marts = publish(_marts(spark, base), "social_marts_long")
     cards = recent_by_section(marts, 4)
     conformed = sections(marts)
-    publish(conformed, "social_conformed")
     manifest = _areas(spark, MARTS, "dataset").join(
         conformed.groupBy(F.col("section").alias("dataset")).count(), "dataset", "left"
     ).select("dataset", F.coalesce("count", F.lit(0)).alias("row_count"))
-    publish(manifest, "social_handoff_manifest")
+    publish_many({"social_conformed": conformed, "social_handoff_manifest": manifest})
     return cards
 
 
@@ -357,10 +356,12 @@ def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
 def social_marts_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Publish the four social marts; return them as one long table."""
     marts = publish(_marts(spark, base), "social_marts")
-    publish(mart(marts, "hs_counts"), "safety_counts")
-    publish(mart(marts, "hs_rates", "rate_metric"), "safety_rates")
-    publish(mart(marts, "training"), "training_yearly")
-    publish(mart(marts, "workforce", "measure"), "workforce_headcount")
+    publish_many({
+        "safety_counts": mart(marts, "hs_counts"),
+        "safety_rates": mart(marts, "hs_rates", "rate_metric"),
+        "training_yearly": mart(marts, "training"),
+        "workforce_headcount": mart(marts, "workforce", "measure"),
+    })
     return marts
 
 

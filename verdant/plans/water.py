@@ -21,7 +21,7 @@ from verdant.functions.text import cut
 from verdant.operators.latest import keep_latest
 from verdant.operators.quality import density, duplicate_keys, ordered_sample, table_extent, text_report, trailing_years
 from verdant.operators.reconcile import action_counts, differs, next_ids, reconcile
-from verdant.sources.publish import publish
+from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
 
 NATURAL_KEY = ["sheet_name", "year", "row_label"]
@@ -245,10 +245,13 @@ def water_refresh(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
     t = Tables(spark, base)
     stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
     changes = publish(sync_water(t.water_yearly, refresh_source(t.water_facts), stamp), "water_changes")
-    next_table = publish(changes.filter(F.col("action") != "delete").drop("action"), "water_yearly_next")
-    publish(action_counts(changes), "water_sync_counts")
-    publish(sum_by_year(next_table), "water_by_year")
-    publish(sum_by_sheet_year(next_table), "water_by_sheet_year")
+    next_table = changes.filter(F.col("action") != "delete").drop("action")
+    publish_many({
+        "water_yearly_next": next_table,
+        "water_sync_counts": action_counts(changes),
+        "water_by_year": sum_by_year(next_table),
+        "water_by_sheet_year": sum_by_sheet_year(next_table),
+    })
     return changes
 
 

@@ -10,7 +10,7 @@ newest logged path, so a run that stopped before logging is never read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +24,50 @@ def publish_log(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/verdant/_published"
 
 
-def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), view: bool = True) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder, return it read back (same columns)."""
-    spark = df.sparkSession
-    path = run_folder(spark, name)
+def _write(df: DataFrame, name: str, partition_by: Sequence[str]) -> str:
+    path = run_folder(df.sparkSession, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark.createDataFrame([(name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(publish_log(spark))
-    out = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return path
+
+
+def _log(spark: SparkSession, entries: list[tuple[str, str]]) -> None:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(n, p, now) for n, p in entries], LOG_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(publish_log(spark))
+
+
+def _read(df: DataFrame, name: str, path: str, view: bool) -> DataFrame:
+    out = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
     if view:
         out.createOrReplaceTempView(name)
     return out
 
 
+def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), view: bool = True) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder, log it, return it read back (same columns)."""
+    path = _write(df, name, partition_by)
+    _log(df.sparkSession, [(name, path)])
+    return _read(df, name, path, view)
+
+
+def publish_many(frames: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
+                 view: bool = True) -> dict[str, DataFrame]:
+    """Publish related outputs together: all are written first, then logged in one append.
+
+    Readers of the log see either every output of the set or, if the run
+    stopped before logging, the previous set.
+    """
+    parts = partition_by or {}
+    paths = {name: _write(df, name, parts.get(name, ())) for name, df in frames.items()}
+    if paths:
+        first = next(iter(frames.values()))
+        _log(first.sparkSession, list(paths.items()))
+    return {name: _read(frames[name], name, path, view) for name, path in paths.items()}
+
+
 def latest_published(spark: SparkSession, name: str) -> DataFrame:
     """The newest complete publish of ``name``."""
     log = spark.read.schema(LOG_SCHEMA).parquet(publish_log(spark)).filter(F.col("name") == name)
