@@ -16,6 +16,7 @@ from verdant.functions.text import blank_to_null, loose_key
 from verdant.operators.grid import (
     ROW_KEY, SHEET_KEY, VALUE_COLUMNS, distinct_rows, header_years, unpivot_cells,
 )
+from verdant.operators.sizing import broadcast_if_small
 from verdant.operators.reconcile import action_counts, differs, fail_on_duplicate_keys, reconcile
 from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import CELL_COLUMNS, GRID_WIDTH, Tables
@@ -40,7 +41,7 @@ def ghg_facts(grid: DataFrame, units: DataFrame, sheet: str = GHG_SHEET) -> Data
 
     The unit is the row's own, else the override for its edition, else the
     override for every edition (year_label -1). ``units`` is a small fixed
-    lookup and is broadcast.
+    lookup and is broadcast after a size check.
     """
     sheets = grid.filter(F.lower(F.trim(F.col("sheet_name"))) == sheet.lower())
     headers = header_years(sheets).select(*SHEET_KEY, "header_row", "y1", "y2", "y3")
@@ -58,7 +59,7 @@ def ghg_facts(grid: DataFrame, units: DataFrame, sheet: str = GHG_SHEET) -> Data
     per_edition = sheet_units.filter(F.col("year_label") != -1).select(
         "year_label", F.col("unit").alias("_edition_unit")).dropDuplicates(["year_label"])
     every_edition = sheet_units.filter(F.col("year_label") == -1).agg(F.max("unit")).scalar()
-    with_units = facts.join(F.broadcast(per_edition), "year_label", "left")
+    with_units = facts.join(broadcast_if_small(per_edition), "year_label", "left")
     return with_units.select(
         "source_file", "year_label", "year", "row_num", "label",
         F.coalesce(F.col("unit"), F.col("_edition_unit"), every_edition).alias("derived_unit"),

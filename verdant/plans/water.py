@@ -20,6 +20,7 @@ from verdant.functions.rules import (
 from verdant.functions.text import cut
 from verdant.operators.latest import keep_latest
 from verdant.operators.quality import density, duplicate_keys, ordered_sample, table_extent, text_report, trailing_years
+from verdant.operators.sizing import broadcast_if_small
 from verdant.operators.reconcile import action_counts, differs, next_ids, reconcile
 from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
@@ -85,11 +86,11 @@ def normalize_units(facts: DataFrame, factors: DataFrame) -> DataFrame:
     """Scale values to a base unit; unknown or NULL units pass through unchanged.
 
     ``factors`` is a caller's parameter table (unit, base_unit, factor) and is
-    broadcast; units match exactly after trimming spaces.
+    broadcast after a size check; units match exactly after trimming spaces.
     """
     f = factors.select(F.col("unit").alias("_f_unit"), F.col("base_unit").alias("_f_base"),
                        F.col("factor").alias("_f_factor"))
-    joined = facts.join(F.broadcast(f), F.trim(facts["derived_unit"]) == f["_f_unit"], "left")
+    joined = facts.join(broadcast_if_small(f), F.trim(facts["derived_unit"]) == f["_f_unit"], "left")
     matched = F.col("_f_unit").isNotNull()
     return joined.select(
         "sheet_name", "category", "subcategory", "year", "row_label",

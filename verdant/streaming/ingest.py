@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from verdant.session import stable_folder
 from verdant.sources.tables import CELL_COLUMNS, Tables, schema_of
 
@@ -29,10 +30,17 @@ def grid_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
     return reader.parquet(source_dir)
 
 
-def with_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach the catalog category of the same (edition, sheet name), else NULL."""
+def with_category(rows: DataFrame, catalog: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Attach the catalog category of the same (edition, sheet name), else NULL.
+
+    The catalog has one row per edition and sheet name, so it stays small as
+    the grid grows; it is broadcast after a size check. A shuffled join on
+    (edition, sheet name) would send every row of a sheet name that recurs in
+    all workbooks of an edition to one task.
+    """
     cat = catalog.select("year_label", "sheet_name", "category").dropDuplicates(["year_label", "sheet_name"])
-    return rows.join(cat, ["year_label", "sheet_name"], "left").select(*OUTPUT_COLUMNS)
+    return rows.join(broadcast_if_small(cat, broadcast_rows), ["year_label", "sheet_name"], "left").select(
+        *OUTPUT_COLUMNS)
 
 
 def ingest_grid_stream(spark: SparkSession, source_dir: str, catalog: DataFrame, sink_dir: str,
