@@ -82,3 +82,12 @@ def test_previous_entry_across_ranges(spark):
            for r in catalog.previous_entry(entries, seq_range=5).collect()}
     assert out == {1: (False, None, None), 2: (True, "Social", "a"), 7: (True, "Social", "b"),
                    8: (False, None, None), 20: (True, "Social", "b")}
+
+
+def test_refresh_matches_reference_sql(spark, sf001, odd):
+    from tests.compare import compare
+    sql = catalog.CATALOG_REFRESH_SQL.replace("$run_ts", "TIMESTAMP '2026-03-01 12:00:00'")
+    for base in (sf001, odd):
+        out = catalog.catalog_refresh(spark, base, run_ts=RUN_TS)
+        hidden = out.withColumn("sheet_id", F.when(F.col("action") == "insert", F.lit(None)).otherwise(F.col("sheet_id")))
+        compare(hidden, base, sql)

@@ -63,3 +63,18 @@ def test_sync_second_run_changes_nothing(spark, sf001):
     stored = first.filter("action != 'delete'").drop("action")
     second = water.sync_water(stored, source, F.lit(ts))
     assert {r.action for r in second.select("action").distinct().collect()} == {"none"}
+
+
+def _ids_of_inserts_hidden(df, id_col):
+    return df.withColumn(id_col, F.when(F.col("action") == "insert", F.lit(None)).otherwise(F.col(id_col)))
+
+
+def test_refresh_matches_reference_sql(spark, sf001, odd):
+    from tests.compare import compare
+    ts = dt.datetime(2026, 1, 1, 6, 30)
+    sql = water.WATER_REFRESH_SQL.replace("$run_ts", "TIMESTAMP '2026-01-01 06:30:00'")
+    for base in (sf001, odd):
+        out = water.water_refresh(spark, base, run_ts=ts)
+        inserted = out.filter("action = 'insert'")
+        assert inserted.select("water_yearly_id").distinct().count() == inserted.count()
+        compare(_ids_of_inserts_hidden(out, "water_yearly_id"), base, sql)

@@ -273,3 +273,30 @@ SELECT year_label, category, count(*) FILTER (WHERE status = 'inserted') AS inse
   count(*) FILTER (WHERE status = 'unchanged') AS unchanged
 FROM x GROUP BY year_label, category
 """
+
+# The next catalog at a run time given as $run_ts (a TIMESTAMP literal); ids of inserted keys are left NULL.
+CATALOG_REFRESH_SQL = """
+WITH e AS (
+  SELECT * FROM sheet_listing
+  WHERE category IS NOT NULL AND year_label IS NOT NULL AND sheet_name IS NOT NULL AND source_file IS NOT NULL
+    AND length(sheet_name) <= 128 AND length(category) <= 16 AND length(source_file) <= 260
+    AND category IN ('Environment', 'Social', 'Governance', 'General')),
+w AS (SELECT year_label, sheet_name, arg_max(category, seq) AS category, arg_max(source_file, seq) AS source_file
+      FROM e GROUP BY year_label, sheet_name),
+j AS (
+  SELECT c.sheet_id, coalesce(c.year_label, w.year_label) AS year_label,
+    coalesce(c.sheet_name, w.sheet_name) AS sheet_name,
+    c.category AS c_cat, c.source_file AS c_src, c.created_at, c.updated_at,
+    w.category AS w_cat, w.source_file AS w_src,
+    CASE WHEN c.sheet_id IS NULL THEN 'insert' WHEN w.sheet_name IS NULL THEN 'none'
+         WHEN coalesce(c.category, '') <> coalesce(w.category, '') OR coalesce(c.source_file, '') <> coalesce(w.source_file, '')
+         THEN 'update' ELSE 'none' END AS action
+  FROM sheet_catalog c FULL OUTER JOIN w ON c.year_label = w.year_label AND c.sheet_name = w.sheet_name)
+SELECT CASE WHEN action = 'insert' THEN NULL ELSE sheet_id END AS sheet_id, year_label, sheet_name,
+  CASE WHEN action IN ('insert', 'update') THEN w_cat ELSE c_cat END AS category,
+  CASE WHEN action IN ('insert', 'update') THEN w_src ELSE c_src END AS source_file,
+  CASE WHEN action = 'insert' THEN $run_ts ELSE created_at END AS created_at,
+  CASE WHEN action = 'update' THEN $run_ts WHEN action = 'insert' THEN NULL ELSE updated_at END AS updated_at,
+  action
+FROM j
+"""

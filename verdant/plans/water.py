@@ -363,3 +363,36 @@ UNION ALL SELECT * FROM (
   ORDER BY value DESC, sheet_name ASC NULLS FIRST, year ASC NULLS FIRST, row_label ASC NULLS FIRST,
            water_yearly_id ASC NULLS FIRST LIMIT 50)
 """
+
+# The sync at a run time given as $run_ts (a TIMESTAMP literal); ids of inserted rows are left NULL.
+WATER_REFRESH_SQL = f"""
+WITH src AS (
+  SELECT * FROM ({WATER_COLLAPSE_SQL.replace(
+      "FROM water_facts",
+      "FROM (SELECT sheet_name, category, subcategory, year, nullif(row_label, '') AS row_label, value, "
+      "derived_unit FROM water_facts) wf")}) c
+  WHERE year IS NOT NULL),
+tgt AS ({KEEP_LATEST_WATER_SQL}),
+j AS (
+  SELECT t.water_yearly_id AS t_id, t.sheet_name AS t_sheet, t.category AS t_cat, t.subcategory AS t_sub,
+    t.year AS t_year, t.row_label AS t_label, t.value AS t_value, t.derived_unit AS t_unit, t.load_dts AS t_dts,
+    s.sheet_name AS s_sheet, s.category AS s_cat, s.subcategory AS s_sub, s.year AS s_year,
+    s.row_label AS s_label, s.value AS s_value, s.derived_unit AS s_unit,
+    CASE WHEN t.sheet_name IS NULL THEN 'insert' WHEN s.sheet_name IS NULL THEN 'delete'
+         WHEN coalesce(t.value, 0) <> coalesce(s.value, 0) OR coalesce(t.derived_unit, '') <> coalesce(s.derived_unit, '')
+           OR coalesce(t.category, '') <> coalesce(s.category, '') OR coalesce(t.subcategory, '') <> coalesce(s.subcategory, '')
+         THEN 'update' ELSE 'none' END AS action
+  FROM tgt t FULL OUTER JOIN src s
+    ON t.sheet_name = s.sheet_name AND t.year = s.year AND t.row_label IS NOT DISTINCT FROM s.row_label)
+SELECT CASE WHEN action = 'insert' THEN NULL ELSE t_id END AS water_yearly_id,
+  coalesce(t_sheet, s_sheet) AS sheet_name,
+  CASE WHEN action IN ('insert', 'update') THEN s_cat ELSE t_cat END AS category,
+  CASE WHEN action IN ('insert', 'update') THEN s_sub ELSE t_sub END AS subcategory,
+  coalesce(t_year, s_year) AS year,
+  CASE WHEN action = 'insert' THEN s_label ELSE t_label END AS row_label,
+  CASE WHEN action IN ('insert', 'update') THEN s_value ELSE t_value END AS value,
+  CASE WHEN action IN ('insert', 'update') THEN s_unit ELSE t_unit END AS derived_unit,
+  CASE WHEN action IN ('insert', 'update') THEN $run_ts ELSE t_dts END AS load_dts,
+  action
+FROM j
+"""
