@@ -91,3 +91,12 @@ def test_refresh_matches_reference_sql(spark, sf001, odd):
         out = catalog.catalog_refresh(spark, base, run_ts=RUN_TS)
         hidden = out.withColumn("sheet_id", F.when(F.col("action") == "insert", F.lit(None)).otherwise(F.col("sheet_id")))
         compare(hidden, base, sql)
+
+
+def test_override_matches_reference_sql(spark, sf001, odd):
+    from tests.compare import compare
+    sql = catalog.CATALOG_OVERRIDE_SQL.replace("$run_ts", "TIMESTAMP '2026-03-01 12:00:00'")
+    for base in (sf001, odd):
+        out = catalog.catalog_override(spark, base, run_ts=RUN_TS)
+        hidden = out.withColumn("sheet_id", F.when(F.col("action") == "insert", F.lit(None)).otherwise(F.col("sheet_id")))
+        compare(hidden, base, sql)

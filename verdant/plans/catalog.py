@@ -300,3 +300,19 @@ SELECT CASE WHEN action = 'insert' THEN NULL ELSE sheet_id END AS sheet_id, year
   action
 FROM j
 """
+
+# The catalog after forcing the default entries in at $run_ts; ids of inserted keys are left NULL.
+CATALOG_OVERRIDE_SQL = """
+WITH m(year_label, sheet_name, category, source_file) AS (VALUES
+  (2024, 'Composition of the Sustainabili', 'General', 'manual'), (2024, 'Coverage', 'General', 'manual'),
+  (2024, 'Portfolio', 'General', 'manual'), (2023, 'General Key Figures', 'General', 'manual'),
+  (2022, 'General Key Figures', 'General', 'manual'), (2022, 'Investment in Maintenance', 'General', 'manual'))
+SELECT CASE WHEN c.sheet_id IS NULL THEN NULL ELSE c.sheet_id END AS sheet_id,
+  CAST(coalesce(c.year_label, m.year_label) AS INTEGER) AS year_label, coalesce(c.sheet_name, m.sheet_name) AS sheet_name,
+  CASE WHEN m.sheet_name IS NOT NULL THEN m.category ELSE c.category END AS category,
+  CASE WHEN m.sheet_name IS NOT NULL THEN m.source_file ELSE c.source_file END AS source_file,
+  CASE WHEN c.sheet_id IS NULL THEN $run_ts ELSE c.created_at END AS created_at,
+  CASE WHEN c.sheet_id IS NULL THEN NULL WHEN m.sheet_name IS NOT NULL THEN $run_ts ELSE c.updated_at END AS updated_at,
+  CASE WHEN c.sheet_id IS NULL THEN 'insert' WHEN m.sheet_name IS NOT NULL THEN 'update' ELSE 'none' END AS action
+FROM sheet_catalog c FULL OUTER JOIN m ON c.year_label = m.year_label AND c.sheet_name = m.sheet_name
+"""
