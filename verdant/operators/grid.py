@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.sources.tables import CELL_COLUMNS
 
 SHEET_KEY = ["source_file", "sheet_name"]
 ROW_KEY = ["source_file", "sheet_name", "row_num"]

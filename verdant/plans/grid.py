@@ -4,18 +4,15 @@ sync, sheet reloads, catalog lookups and post-load checks.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from verdant.functions.numbers import is_plain_number, parse_report_number, sql_parse_report_number
+from verdant.functions.numbers import parse_report_number, sql_parse_report_number
 from verdant.functions.rules import GHG_BANNERS
 from verdant.functions.text import blank_to_null, loose_key
-from verdant.operators.grid import (
-    ROW_KEY, SHEET_KEY, VALUE_COLUMNS, distinct_rows, header_years, unpivot_cells,
-)
+from verdant.operators.profile import sheet_columns
+from verdant.operators.grid import SHEET_KEY, VALUE_COLUMNS, header_years, unpivot_cells
 from verdant.operators.sizing import broadcast_if_small
 from verdant.operators.reconcile import action_counts, differs, fail_on_duplicate_keys, reconcile
 from verdant.sources.publish import publish, publish_many
@@ -145,31 +142,6 @@ def first_sheet_rows(grid: DataFrame, n: int = 10) -> DataFrame:
         "year_label", "sheet_name", "row_num", "c01", "c02", "c03", "c04", "c05", "source_file")
 
 
-def column_types(grid: DataFrame) -> DataFrame:
-    """Per sheet and position 1..28: column name from row 1, numeric or text type, non-NULL count.
-
-    Counting is one hash aggregation per sheet over all 28 columns at once
-    (no per-cell explosion); the row-1 names join in afterwards.
-    """
-    rows = distinct_rows(grid)
-    body = F.col("row_num") >= 2
-    aggs = []
-    for c in CELL_COLUMNS:
-        cell = F.col(c)
-        aggs.append(F.count_if(body & cell.isNotNull()).alias(f"n_{c}"))
-        aggs.append(F.count_if(body & cell.isNotNull() & ~is_plain_number(cell)).alias(f"t_{c}"))
-    stats = rows.groupBy(*SHEET_KEY).agg(*aggs)
-    names = rows.filter(F.col("row_num") == 1).select(*SHEET_KEY, *[F.col(c).alias(f"h_{c}") for c in CELL_COLUMNS])
-    joined = stats.join(names, SHEET_KEY, "left")
-    per_col = F.array(*[
-        F.struct(F.lit(k + 1).alias("position"),
-                 F.coalesce(F.col(f"h_{c}"), F.lit(f"Unnamed: {k}")).alias("column_name"),
-                 F.when(F.col(f"t_{c}") == 0, F.lit("numeric")).otherwise(F.lit("text")).alias("col_type"),
-                 F.col(f"n_{c}").alias("non_null"))
-        for k, c in enumerate(CELL_COLUMNS)])
-    return joined.select(*SHEET_KEY, F.inline(per_col))
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
@@ -246,7 +218,8 @@ def missing_workbooks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def promote_header(spark: SparkSession, base: str) -> DataFrame:
-    return column_types(Tables(spark, base).sheet_rows)
+    """Row 1 as column names and a numeric or text type per sheet column (all 28 positions)."""
+    return sheet_columns(Tables(spark, base).sheet_rows, all_positions=True).drop("rows")
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdant.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from verdant.session import stable_folder
