@@ -75,3 +75,14 @@ def test_jobs_on_table_folder(spark, sf001):
 def test_ingest_matches_reference_sql(spark, sf001):
     from tests.compare import compare
     compare(ingest.grid_stream_ingest(spark, sf001), sf001, ingest.GRID_STREAM_INGEST_SQL)
+
+
+def test_empty_source_folder_gives_empty_results(spark, odd):
+    t = Tables(spark, odd)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    grid = ingest.ingest_grid_stream(spark, src, t.sheet_catalog, os.path.join(work, "g"), os.path.join(work, "gc"))
+    assert grid.count() == 0 and grid.columns == ingest.OUTPUT_COLUMNS
+    coll = water_stream.collapse_water_stream(spark, src, os.path.join(work, "w"), os.path.join(work, "wc"))
+    assert coll.count() == 0 and coll.columns == water_stream.RESULT_COLUMNS

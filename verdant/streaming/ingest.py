@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators.sizing import BROADCAST_ROWS, broadcast_if_small
@@ -54,10 +55,13 @@ def ingest_grid_stream(spark: SparkSession, source_dir: str, catalog: DataFrame,
 
 
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed rows of an ingest sink, in output column order."""
+    """The committed rows of an ingest sink, in output column order; empty before the first batch."""
     schema = with_category(spark.createDataFrame([], schema_of("sheet_rows")),
                            spark.createDataFrame([], schema_of("sheet_catalog"))).schema
-    return spark.read.schema(schema).parquet(sink_dir).select(*OUTPUT_COLUMNS)
+    try:
+        return spark.read.schema(schema).parquet(sink_dir).select(*OUTPUT_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).select(*OUTPUT_COLUMNS)
 
 
 def grid_stream_ingest(spark: SparkSession, base: str) -> DataFrame:

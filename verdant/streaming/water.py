@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +51,20 @@ def collapse_water_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
     return latest_snapshot(spark, sink_dir)
 
 
+_RESULT_DDL = ("sheet_name string, year int, row_label string, category string, subcategory string, "
+               "value decimal(38,6), derived_unit string")
+
+
 def latest_snapshot(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The result of the newest committed epoch."""
-    latest = spark.read.parquet(f"{sink_dir}/{_COMMITS}").agg(F.max_by("path", "epoch")).first()[0]
-    schema = "sheet_name string, year int, row_label string, category string, subcategory string, " \
-             "value decimal(38,6), derived_unit string"
-    return spark.read.schema(schema).parquet(latest).select(*RESULT_COLUMNS)
+    """The result of the newest committed epoch; empty before the first one."""
+    try:
+        commits = spark.read.schema("epoch long, path string").parquet(f"{sink_dir}/{_COMMITS}")
+        latest = commits.agg(F.max_by("path", "epoch")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is None:
+        return spark.createDataFrame([], _RESULT_DDL)
+    return spark.read.schema(_RESULT_DDL).parquet(latest).select(*RESULT_COLUMNS)
 
 
 def water_stream_collapse(spark: SparkSession, base: str) -> DataFrame:
