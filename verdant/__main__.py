@@ -33,6 +33,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m verdant", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``."""
     return df.orderBy(*order).limit(k)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` within each group."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")

@@ -173,11 +173,13 @@ def _apply(catalog: DataFrame, entries: DataFrame, changed, run_ts: Column, keep
 
 
 def manual_entries(spark: SparkSession, entries: Sequence[tuple] = MANUAL_ENTRIES) -> DataFrame:
+    """Hand-made catalog entries as a DataFrame."""
     return spark.createDataFrame(list(entries), "year_label int, sheet_name string, category string, "
                                                 "source_file string")
 
 
 def unit_seeds(spark: SparkSession, seeds: Sequence[tuple] = UNIT_SEEDS) -> DataFrame:
+    """Unit seeds as a DataFrame; a repeated key keeps its first seed."""
     first: dict[tuple, tuple] = {}
     for sheet, year, unit in seeds:
         first.setdefault((sheet, year), (sheet, year, unit))
@@ -202,14 +204,17 @@ def catalog_override(spark: SparkSession, base: str, run_ts: dt.datetime | None
 
 
 def seed_missing_units(spark: SparkSession, base: str, seeds: Sequence[tuple] = UNIT_SEEDS) -> DataFrame:
+    """Stored unit overrides plus the default seeds whose key is not stored yet."""
     return seed_units(Tables(spark, base).sheet_units, unit_seeds(spark, seeds))
 
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Listing entries that break a catalog constraint, one row per broken rule."""
     return violations(listing_entries(Tables(spark, base).sheet_listing))
 
 
 def catalog_upsert_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Inserted, updated and unchanged counts of applying the listing to the catalog."""
     t = Tables(spark, base)
     return upsert_summary(t.sheet_catalog, listing_entries(t.sheet_listing))
 

@@ -60,6 +60,7 @@ def governance_marts(gov: DataFrame) -> DataFrame:
 
 
 def stream_mart(marts: DataFrame, stream: str, metric_name: str, value_name: str = "value_num") -> DataFrame:
+    """One governance mart of the long marts, with its columns named as the mart names them."""
     return marts.filter(F.col("stream") == stream).select(
         "year", F.col("metric").alias(metric_name), F.col("value_num").alias(value_name))
 
@@ -73,7 +74,9 @@ def top_topics(marts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _streams(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(s,) for s in STREAMS], "stream string")
+    """The three streams with the prefix of their release figures."""
+    return spark.createDataFrame([("count", "counts"), ("rate", "rates"), ("amount", "amounts")],
+                                 "stream string, prefix string")
 
 
 def _marts(spark: SparkSession, base: str) -> DataFrame:
@@ -85,26 +88,32 @@ def _marts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def governance_classified(spark: SparkSession, base: str) -> DataFrame:
+    """Governance facts with flags, topic and metric type; totals and empty values left out."""
     return classify_governance(Tables(spark, base).governance_facts)
 
 
 def governance_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly sums of governance counts per topic."""
     return stream_mart(_marts(spark, base), "count", "measure_group")
 
 
 def governance_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly means of governance rates per topic."""
     return stream_mart(_marts(spark, base), "rate", "rate_metric")
 
 
 def governance_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly sums of governance currency amounts per topic, as stated."""
     return stream_mart(_marts(spark, base), "amount", "measure_group", "amount_eur")
 
 
 def governance_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Top five topics per stream at the latest year."""
     return top_topics(_marts(spark, base))
 
 
 def governance_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic, the number of count, rate and amount rows."""
     t = F.col("metric_type")
     return governance_classified(spark, base).groupBy("measure_group").agg(
         F.count_if(t == "count").alias("n_count_rows"),
@@ -113,6 +122,7 @@ def governance_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def governance_recent_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Governance mart rows of the sixteen years up to each mart's latest year."""
     marts = _marts(spark, base)
     latest = F.coalesce(F.max("year").over(Window.partitionBy("stream")), F.lit(0))
     section = F.when(F.col("stream") == "count", F.lit(SECTIONS["count"])).when(
@@ -122,10 +132,12 @@ def governance_recent_marts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def governance_density(spark: SparkSession, base: str) -> DataFrame:
+    """Governance facts per year before any filter, NULL year included."""
     return density(Tables(spark, base).governance_facts)
 
 
 def governance_top_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty governance count facts with the largest absolute values."""
     rows = governance_classified(spark, base).filter(F.col("metric_type") == "count")
     return rows.orderBy(F.abs("value_num").desc(), F.col("year").asc_nulls_first(),
                         F.col("measure_group").asc_nulls_first(), F.col("value_num").asc()).limit(50).select(
@@ -133,14 +145,13 @@ def governance_top_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def governance_latest_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each governance mart in total and at the latest year of all three."""
     marts = _marts(spark, base)
     y = marts.agg(F.max("year")).scalar()
     per = marts.groupBy("stream").agg(F.count(F.lit(1)).alias("total"),
                                       F.count_if(F.col("year") == y).alias("latest"))
-    names = {"count": "counts", "rate": "rates", "amount": "amounts"}
     full = _streams(spark).join(per, "stream", "left")
-    prefix = F.when(F.col("stream") == "count", F.lit(names["count"])).when(
-        F.col("stream") == "rate", F.lit(names["rate"])).otherwise(F.lit(names["amount"]))
+    prefix = F.col("prefix")
     return full.select(
         F.explode(F.array(
             F.struct(F.concat(prefix, F.lit("_total")).alias("metric"),

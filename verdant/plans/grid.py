@@ -163,6 +163,7 @@ def ghg_yearly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reloaded_grid(spark: SparkSession, base: str) -> DataFrame:
+    """The staged grid after the reload, computed lazily without publishing."""
     t = Tables(spark, base)
     return replace_sheets(t.sheet_rows, t.reload_rows, t.reload_sheets)
 
@@ -191,12 +192,14 @@ def ghg_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_category(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog category of every staged sheet, by exact then loose name, else UNKNOWN."""
     t = Tables(spark, base)
     sheets = t.sheet_rows.select("year_label", "source_file", "sheet_name").distinct()
     return category_lookup(sheets, t.sheet_catalog)
 
 
 def first_sheet_sample(spark: SparkSession, base: str) -> DataFrame:
+    """First ten rows of each edition's first sheet, as a post-load eyeball check."""
     return first_sheet_rows(Tables(spark, base).sheet_rows)
 
 

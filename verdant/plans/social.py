@@ -65,10 +65,12 @@ def _group(kind: Column, groups: dict[str, str], default: str | None) -> Column:
 
 
 def safety_type() -> Column:
+    """Health-and-safety metric of a label, first rule wins, else other."""
     return match_first(_label(), SAFETY_RULES)
 
 
 def training_type() -> Column:
+    """Training metric of a label: hours per employee, total hours, participants, else other."""
     label = _label()
     core = any_keyword(label, TRAINING_CORE)
     return (
@@ -163,6 +165,7 @@ def social_marts(social: DataFrame) -> DataFrame:
 
 
 def mart(marts: DataFrame, name: str, metric_name: str = "metric") -> DataFrame:
+    """One mart of the long social marts, with its metric column named as the mart names it."""
     return marts.filter(F.col("mart") == name).select("year", F.col("metric").alias(metric_name), "value_num")
 
 
@@ -225,6 +228,7 @@ def recent_by_section(marts: DataFrame, back: int) -> DataFrame:
 
 
 def year_flags(marts: DataFrame) -> DataFrame:
+    """Per year, 0/1 flags for the marts that have rows in it."""
     flags = {"wf": "workforce", "hc": "hs_counts", "hr": "hs_rates", "tr": "training"}
     return marts.filter(F.col("year").isNotNull()).groupBy("year").agg(
         *[F.max(F.when(F.col("mart") == m, 1).otherwise(0)).alias(k) for k, m in flags.items()])
@@ -253,34 +257,42 @@ def training_classified(spark: SparkSession, base: str) -> DataFrame:
 
 
 def safety_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly sums of incidents, lost days and fatalities."""
     return mart(_marts(spark, base), "hs_counts")
 
 
 def safety_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly means of LTIR, TRIR and severity rate."""
     return mart(_marts(spark, base), "hs_rates", "rate_metric")
 
 
 def training_yearly(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly training hours and participants (sums) and hours per employee (mean)."""
     return mart(_marts(spark, base), "training")
 
 
 def workforce_headcount(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly workforce in persons and full-time equivalents."""
     return mart(_marts(spark, base), "workforce", "measure")
 
 
 def workforce_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Persons and FTE side by side per year."""
     return widen(_marts(spark, base), "workforce_wide")
 
 
 def safety_counts_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents, lost days and fatalities side by side per year."""
     return widen(_marts(spark, base), "safety_counts_wide")
 
 
 def safety_rates_wide(spark: SparkSession, base: str) -> DataFrame:
+    """LTIR, TRIR and severity rate side by side per year."""
     return widen(_marts(spark, base), "safety_rates_wide")
 
 
 def training_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Training hours, participants and hours per employee side by side per year."""
     return widen(_marts(spark, base), "training_wide")
 
 
@@ -311,21 +323,25 @@ def social_cards_handoff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def year_spine(spark: SparkSession, base: str) -> DataFrame:
+    """Every year present in any social wide table."""
     return _marts(spark, base).filter(F.col("year").isNotNull()).select("year").distinct()
 
 
 def year_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """For the last fifteen years of the spine, which social wide tables have data."""
     marts = _marts(spark, base)
     flags = year_flags(marts)
     return flags.filter(F.col("year") >= _latest_mart_year(marts) - 14).select("year", "wf", "hc", "hr", "tr")
 
 
 def latest_years(spark: SparkSession, base: str) -> DataFrame:
+    """Latest year of each social mart; NULL for an empty one."""
     latest = _marts(spark, base).groupBy(F.col("mart").alias("area")).agg(F.max("year").alias("latest_year"))
     return _areas(spark, MARTS, "area").join(latest, "area", "left").select("area", "latest_year")
 
 
 def social_latest_density(spark: SparkSession, base: str) -> DataFrame:
+    """Rows each social wide table has at the shared latest year."""
     marts = _marts(spark, base)
     at_latest = marts.filter(F.col("year") == _latest_mart_year(marts)).groupBy(
         F.col("mart").alias("src")).agg(F.lit(1).cast("bigint").alias("n"))
@@ -372,6 +388,7 @@ def _by_domain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def social_metric_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and summed value per safety and training metric group and type, largest first."""
     grouped = _by_domain(spark, base).groupBy("domain", "metric_group", "metric_type").agg(
         F.count(F.lit(1)).alias("rows_cnt"), F.sum("value_num").cast(DEC).alias("sum_value"))
     w = Window.partitionBy("domain").orderBy(F.col("sum_value").desc_nulls_last(),
@@ -380,11 +397,13 @@ def social_metric_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def social_density(spark: SparkSession, base: str) -> DataFrame:
+    """Classified safety and training rows per year and metric group."""
     return _by_domain(spark, base).groupBy("domain", "year", "metric_group").agg(
         F.count(F.lit(1)).alias("rows_cnt"))
 
 
 def social_recent_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Safety and training mart rows of the fifteen years up to the latest classified fact."""
     social = Tables(spark, base).social_facts
     marts = social_marts(social)
     safety_anchor = F.coalesce(classify_safety(social).agg(F.max("year")).scalar(), F.lit(0))
@@ -395,6 +414,7 @@ def social_recent_marts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def social_top_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty largest safety and training count facts per domain."""
     social = Tables(spark, base).social_facts
     parts = []
     for domain, classified in (("safety", classify_safety(social)), ("training", classify_training(social))):
@@ -414,6 +434,7 @@ def _range(value: str) -> list[Column]:
 
 
 def social_rate_range(spark: SparkSession, base: str) -> DataFrame:
+    """Minimum, mean and maximum of the safety rates and of training hours per employee."""
     social = Tables(spark, base).social_facts
     safety = mart(social_marts(social), "hs_rates", "rate_metric").groupBy(
         F.col("rate_metric").alias("metric")).agg(*_range("value_num")).select(

@@ -77,6 +77,7 @@ def collapse_water(filtered: DataFrame) -> DataFrame:
 
 
 def factor_table(spark: SparkSession, factors=DEFAULT_FACTORS) -> DataFrame:
+    """Unit factors as a DataFrame (unit, base_unit, factor)."""
     return spark.createDataFrame(list(factors), "unit string, base_unit string, factor string").select(
         "unit", "base_unit", F.col("factor").cast(DecimalType(20, 10)).alias("factor")
     )
@@ -113,10 +114,12 @@ def water_flag_totals(facts: DataFrame) -> DataFrame:
 
 
 def sum_by_year(stored: DataFrame) -> DataFrame:
+    """Water volume per year."""
     return stored.groupBy("year").agg(F.sum("value").cast(DecimalType(38, 6)).alias("water_m3"))
 
 
 def sum_by_sheet_year(stored: DataFrame) -> DataFrame:
+    """Water volume per sheet and year."""
     return stored.groupBy("sheet_name", "year").agg(F.sum("value").cast(DecimalType(38, 6)).alias("water_m3"))
 
 
@@ -257,11 +260,13 @@ def water_refresh(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
 
 
 def water_qa_filtered(spark: SparkSession, base: str) -> DataFrame:
+    """Text report over tagging, collapsed facts, totals and the stored table's extent."""
     t = Tables(spark, base)
     return qa_filtered_report(t.water_facts, t.water_yearly)
 
 
 def water_qa_final(spark: SparkSession, base: str, current_year: int | None = None) -> DataFrame:
+    """Text report on the stored water table: density, duplicate keys, recent rows, largest values."""
     year = current_year if current_year is not None else dt.date.today().year
     return qa_final_report(Tables(spark, base).water_yearly, year)
 

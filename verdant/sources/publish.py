@@ -21,6 +21,7 @@ LOG_SCHEMA = "name string, path string, published_at timestamp"
 
 
 def publish_log(spark: SparkSession) -> str:
+    """Folder of the publish log."""
     return f"{shared_dir(spark)}/verdant/_published"
 
 

@@ -58,6 +58,7 @@ def schema_of(name: str) -> T.StructType:
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -26,6 +26,7 @@ _COMMITS = "_commits"
 
 def water_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Water facts of every Parquet file in ``source_dir`` as a stream, with the declared schema."""
     reader = spark.readStream.schema(schema_of("water_facts")).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
