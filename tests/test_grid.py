@@ -16,6 +16,7 @@ CASES = [
     (grid.first_sheet_sample, grid.FIRST_SHEET_SAMPLE_SQL),
     (grid.missing_workbooks, grid.MISSING_WORKBOOKS_SQL),
     (grid.promote_header, grid.PROMOTE_HEADER_SQL),
+    (grid.ghg_restated, grid.GHG_RESTATED_SQL),
 ]
 
 

@@ -64,6 +64,23 @@ def ghg_facts(grid: DataFrame, units: DataFrame, sheet: str = GHG_SHEET) -> Data
     )
 
 
+def restated_series(facts: DataFrame) -> DataFrame:
+    """Emissions per fact year, label and unit as the newest edition reporting them states them.
+
+    Every edition restates the two years before it, so summing all editions
+    would count a year up to three times. Here each (year, label, unit) takes
+    the edition with the highest ``year_label`` that reports it, summed over
+    that edition's workbooks.
+    """
+    keys = ["year", "label", "derived_unit"]
+    per_edition = facts.groupBy(*keys, "year_label").agg(
+        F.sum("value_num").alias("value_num"), F.count_distinct("source_file").alias("workbooks"))
+    newest = per_edition.groupBy(*keys).agg(F.max(F.struct("year_label", "value_num", "workbooks")).alias("_n"))
+    return newest.select(*keys, F.col("_n.year_label").alias("edition"),
+                         F.col("_n.value_num").cast(DecimalType(38, 4)).alias("value_num"),
+                         F.col("_n.workbooks").alias("workbooks"))
+
+
 def replace_sheets(target: DataFrame, batch: DataFrame, loaded: DataFrame) -> DataFrame:
     """Staged grid after a reload: loaded sheets' old rows removed, the batch appended.
 
@@ -162,6 +179,12 @@ def ghg_yearly(spark: SparkSession, base: str) -> DataFrame:
     return ghg_facts(t.sheet_rows, t.sheet_units)
 
 
+def ghg_restated(spark: SparkSession, base: str) -> DataFrame:
+    """Emissions per fact year, label and unit from the newest edition that reports them."""
+    t = Tables(spark, base)
+    return restated_series(ghg_facts(t.sheet_rows, t.sheet_units))
+
+
 def reloaded_grid(spark: SparkSession, base: str) -> DataFrame:
     """The staged grid after the reload, computed lazily without publishing."""
     t = Tables(spark, base)
@@ -360,3 +383,13 @@ SELECT s.source_file, s.sheet_name, CAST(p.position AS INTEGER) AS position,
 FROM sheets s CROSS JOIN pos p
 LEFT JOIN stats st ON st.source_file = s.source_file AND st.sheet_name = s.sheet_name AND st.position = p.position
 """
+
+GHG_RESTATED_SQL = f"""
+WITH f AS ({GHG_YEARLY_SQL}),
+e AS (SELECT year, label, derived_unit, year_label, sum(value_num) AS value_num,
+        count(DISTINCT source_file) AS workbooks
+      FROM f GROUP BY year, label, derived_unit, year_label)
+SELECT year, label, derived_unit, year_label AS edition, CAST(value_num AS DECIMAL(38,4)) AS value_num, workbooks
+FROM (SELECT *, row_number() OVER (PARTITION BY year, label, derived_unit ORDER BY year_label DESC) AS r FROM e) x
+WHERE r = 1
+"""
