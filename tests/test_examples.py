@@ -97,3 +97,83 @@ def test_water_sync_example(spark):
                              F.lit(ts_new))
     counts = action_counts(again).first()
     assert (counts.inserted, counts.updated, counts.deleted) == (0, 0, 0)
+
+
+def _grid(spark, rows):
+    from verdant.sources.tables import CELL_COLUMNS, GRID_DDL
+    out = []
+    for sheet, edition, source, row_num, cells in rows:
+        out.append((sheet, row_num, *(list(cells) + [None] * (len(CELL_COLUMNS) - len(cells))), source, edition))
+    return spark.createDataFrame(out, GRID_DDL)
+
+
+def test_unit_resolution(spark):
+    from verdant.plans import grid
+    header = ["Label", "Unit", None, None, "2021", None, "2022", None, "2023"]
+    rows = []
+    for edition, source in ((2024, "e24.xlsx"), (2023, "e23.xlsx")):
+        rows += [("Greenhouse Gas Balance", edition, source, 1, header),
+                 ("Greenhouse Gas Balance", edition, source, 2, ["Scope 1", "kg", None, None, "1"]),
+                 ("Greenhouse Gas Balance", edition, source, 3, ["Scope 2", "  ", None, None, "2"])]
+    units = spark.createDataFrame([("Greenhouse Gas Balance", 2024, "kt"), ("Greenhouse Gas Balance", -1, "t")],
+                                  "sheet_name string, year_label int, unit string")
+    got = {(r.year_label, r.label): r.derived_unit for r in grid.ghg_facts(_grid(spark, rows), units).collect()}
+    assert got == {(2024, "Scope 1"): "kg", (2024, "Scope 2"): "kt", (2023, "Scope 1"): "kg", (2023, "Scope 2"): "t"}
+
+
+def test_catalog_two_entries_for_one_key(spark):
+    from verdant.plans import catalog
+    empty = spark.createDataFrame([], "sheet_id bigint, year_label int, sheet_name string, category string, "
+                                      "source_file string, created_at timestamp, updated_at timestamp")
+    entries = spark.createDataFrame([(1, 2024, "Energy", "Environment", "f.xlsx"), (2, 2024, "Energy", "Social", "f.xlsx")],
+                                    "seq bigint, year_label int, sheet_name string, category string, source_file string")
+    ts = F.lit(dt.datetime(2026, 1, 1))
+    after = catalog.upsert_catalog(empty, entries, ts).collect()
+    assert [(r.category, r.action) for r in after] == [("Social", "insert")]
+    first = {r.category: (r.inserted, r.updated, r.unchanged) for r in catalog.upsert_summary(empty, entries).collect()}
+    assert first == {"Environment": (1, 0, 0), "Social": (0, 1, 0)}
+    stored = spark.createDataFrame([tuple(r)[:-1] for r in after], empty.schema)
+    rerun = {r.category: (r.inserted, r.updated, r.unchanged) for r in catalog.upsert_summary(stored, entries).collect()}
+    assert rerun == {"Environment": (0, 1, 0), "Social": (0, 1, 0)}
+
+
+def _marts(spark, rows):
+    return spark.createDataFrame([(m, y, k, Decimal(v)) for m, y, k, v in rows],
+                                 "mart string, year int, metric string, value_num decimal(38,6)")
+
+
+def test_cards_with_staggered_years(spark):
+    marts = _marts(spark, [("workforce", 2024, "Persons", "10"), ("workforce", 2023, "FTE", "9"),
+                           ("hs_counts", 2023, "incidents", "1"), ("hs_rates", 2023, "ltir", "2"),
+                           ("training", 2023, "hours_total", "5")])
+    global_cards = sorted((r.card, r.metric, r.value_num) for r in social.cards_global(marts).collect())
+    assert global_cards == [("workforce", "fte", None), ("workforce", "persons", Decimal("10"))]
+    by_section = {r.section for r in social.recent_by_section(marts, 0).collect()}
+    assert by_section == {"workforce", "hs_counts", "hs_rates", "training"}
+
+
+def test_last_five_is_a_calendar_range(spark):
+    marts = _marts(spark, [("hs_counts", y, "incidents", "1") for y in (2018, 2019, 2020, 2024)])
+    assert sorted(r.year for r in social.recent_by_section(marts, 4).collect()) == [2020, 2024]
+
+
+def test_reload_replaces_clears_and_keeps(spark):
+    from verdant.plans import grid
+    stored = _grid(spark, [("A", 2024, "f.xlsx", 1, ["old a"]), ("B", 2024, "f.xlsx", 1, ["old b"]),
+                           ("C", 2024, "f.xlsx", 1, ["old c"])])
+    batch = _grid(spark, [("A", 2024, "f.xlsx", 1, ["new a"]), ("A", 2024, "f.xlsx", 2, ["new a2"])])
+    loaded = spark.createDataFrame([("f.xlsx", "A"), ("f.xlsx", "B")], "source_file string, sheet_name string")
+    got = sorted((r.sheet_name, r.c01) for r in grid.replace_sheets(stored, batch, loaded).collect())
+    assert got == [("A", "new a"), ("A", "new a2"), ("C", "old c")]
+
+
+def test_duplicates_and_shares(spark):
+    from verdant.operators import profile as P
+    dup = _grid(spark, [("S", 2024, "f.xlsx", 1, ["h"])] + [("S", 2024, "f.xlsx", i + 2, [v])
+                                                          for i, v in enumerate(["x", "x", "x", "y"])])
+    assert P.duplicates(dup).first().duplicate_rows == 2
+    many = _grid(spark, [("T", 2024, "f.xlsx", 1, ["h"])] + [("T", 2024, "f.xlsx", i + 2, [f"v{i:02d}"])
+                                                           for i in range(20)])
+    cols = P.sheet_columns(many)
+    cats = P.categories(cols, P.value_counts(P.body_cells(many))).collect()
+    assert len(cats) == 10 and {r.share for r in cats} == {10.0}
