@@ -34,17 +34,14 @@ HASH_BITS = 48
 LINES_PER_TEXT = 1 << 31
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.translate(line, "\t\r\f\v", "    "), " ")
-
-
-def _long_enough(line: Column) -> Column:
-    return F.size(_words(line)) >= MIN_WORDS
+def _lines_of_words(text: Column) -> Column:
+    """A text's lines, each as its words. Words stand between single spaces."""
+    return F.transform(F.split(text, "\n"), lambda line: F.split(line, " "))
 
 
 def word_ranks(texts: DataFrame) -> bytes:
     """For each hash slot, how frequent its words are, in quarters of a power of two."""
-    words = texts.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word")).filter("word != ''")
+    words = texts.select(F.explode(F.split("text", "[ \n]")).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RANK_SLOTS)).alias("slot")).count()
     ranks = bytearray(RANK_SLOTS)
     for slot, count in counts.collect():  # RANK_SLOTS rows at most
@@ -55,8 +52,9 @@ def word_ranks(texts: DataFrame) -> bytes:
 def line_sets(texts: DataFrame) -> DataFrame:
     """Distinct word sets of all lines: ``at`` (the first line with it), ``n`` and ``codes``, rare words first."""
     ranks = F.lit(word_ranks(texts))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "raw")).filter(_long_enough(F.col("raw")))
-    hashes = F.transform(F.array_distinct(F.array_remove(_words(F.col("raw")), "")), lambda w: F.xxhash64(w))
+    lines = texts.select("id", F.posexplode(_lines_of_words(F.col("text"))).alias("line", "words"))
+    lines = lines.filter(F.size("words") >= MIN_WORDS)
+    hashes = F.array_distinct(F.transform("words", lambda w: F.xxhash64(w)))
     rank = lambda h: F.ascii(F.substring(ranks, (F.pmod(h, F.lit(RANK_SLOTS)) + 1).cast("int"), 1).cast("string"))
     code = lambda h: F.shiftleft(rank(h).cast("long"), HASH_BITS) + h.bitwiseAND(F.lit((1 << HASH_BITS) - 1))
     place = (F.coalesce("id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
@@ -88,7 +86,7 @@ def _may_match(n: str, i: str, m: str, j: str) -> Column:
 
 def kept_lines(texts: DataFrame) -> DataFrame:
     """The lines that stay, among those long enough: ``at``."""
-    sets = line_sets(texts)
+    sets = line_sets(texts).checkpoint()
     postings = _postings(sets)
     first = postings.groupBy("word").agg(F.min("at").alias("other"), F.count("*").alias("sets")).filter("sets > 1")
     pairs = postings.join(first, "word").filter("at > other").select("at", "other")
@@ -109,7 +107,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     joined = docs.withColumn("_key", key).join(kept, "_key", "left")
     lines = F.split(F.col(text_col), "\n")
-    stays = F.filter(lines, lambda line, k: ~_long_enough(line) | F.coalesce(F.array_contains("_kept", k), F.lit(False)))
+    short = lambda line: F.size(F.split(line, " ")) < MIN_WORDS
+    stays = F.filter(lines, lambda line, k: F.coalesce(F.array_contains("_kept", k), F.lit(False)) | short(line))
     joined = joined.withColumn("_stays", stays)
     return joined.select(*(F.array_join("_stays", "\n").alias(c) if c == text_col else F.col(c) for c in docs.columns),
                          F.coalesce(F.size(lines) - F.size("_stays"), F.lit(0)).cast("long").alias("n_removed"))

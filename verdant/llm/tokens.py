@@ -14,10 +14,24 @@ import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-UNITS_KEPT = 400_000  # a worker forgets its units beyond this, which bounds its memory
+UNITS_KEPT = 700_000  # a worker forgets its units beyond this, which bounds its memory
 CHUNK_CHARS = 2_000_000  # characters of text encoded at a time
 
 
+# Byte-level vocabularies write each byte as a printable character: itself where it is one, else the next from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+
+
+def _bytes_as_text(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+
+
+def _plain(word: str) -> bool:
+    """Latin letters up to U+012F only: their case and composition are the same for all libraries."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0130")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of tokenizer file ``name`` in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -52,6 +66,29 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.spans = spans
         self.units: dict[str, bytes | None] = {}
+        self.marks = {x: self.whole("a" + x)[len(self.whole("a")):] for x in ",."}
+        self.form = next((form for form in (("\u0120", str), ("", str), ("", str.lower)) if self._fits(form)), None)
+
+    def _fits(self, form) -> bool:
+        """Whether the model alone encodes plain words right when they are written in this form."""
+        words = ["Probe", "THE", "unrelated", "xqzjv", "\u00c9t\u00e9", "stra\u00dfe", "\u00e0\u00c0\u012e"]
+        return all([t.id for t in self._tokens(w, form)] == self.tokenizer.encode(" " + w, add_special_tokens=False).ids
+                   for w in words)
+
+    def _tokens(self, word: str, form) -> list:
+        before, case = form
+        return self.tokenizer.model.tokenize(before + _bytes_as_text(case(word)))
+
+    def _word(self, word: str) -> bytes:
+        """A space and a plain word, by the model alone, which is faster."""
+        tokens = self._tokens(word, self.form)
+        if not self.spans:
+            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        at, flat = 0, []
+        for size in (len(t.value) for t in tokens):
+            flat += (at, at + size)
+            at += size
+        return struct.pack(f"<{len(flat)}I", *flat)
 
     def _pack(self, encoding) -> bytes:
         flat = [x for span in encoding.offsets for x in span] if self.spans else encoding.ids
@@ -66,6 +103,16 @@ class Encoder:
         new = [x for x in wanted if x not in self.units]
         safe = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
         self.units.update(dict.fromkeys(new))
+        if self.form and (not self.spans or self.form[0]):
+            for x in safe:
+                if x.isascii() and x.isalpha() if self.spans else _plain(x):
+                    self.units[x] = self._word(x)
+            safe = [x for x in safe if self.units[x] is None]
+            if not self.spans:  # a comma or full stop after a word is a token of its own
+                for x in safe:
+                    if x[-1] in ",." and _plain(x[:-1]):
+                        self.units[x] = (self.units.get(x[:-1]) or self._word(x[:-1])) + self.marks[x[-1]]
+                safe = [x for x in safe if self.units[x] is None]
         encoded = self.tokenizer.encode_batch([" " + x for x in safe], add_special_tokens=False)
         for unit, encoding in zip(safe, encoded, strict=True):
             self.units[unit] = self._pack(encoding)
