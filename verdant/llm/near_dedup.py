@@ -26,6 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators.sizing import broadcast_if_small
 from verdant.sources.tables import read_table
 
 SIMILAR = 0.8
@@ -136,14 +137,16 @@ def _verified(pairs: DataFrame, least: float) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node linked to it, for all nodes of the links (a, b)."""
-    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    roots = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")).checkpoint()
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = both.toDF("node", "b").distinct().checkpoint()
+    roots = ends.groupBy("node").agg(F.least(F.min("b"), F.col("node")).alias("root")).checkpoint()
     while True:
-        # The smallest root among the neighbours, then the root of that root.
-        seen = edges.join(roots, edges["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
-        step = roots.join(seen, roots["node"] == seen["a"]).select("node", "root", F.least("root", "near").alias("next"))
-        jump = roots.select(F.col("node").alias("next"), F.col("root").alias("far"))
-        step = step.join(jump, "next").select("node", F.least("next", "far").alias("new"), "root").checkpoint()
+        # Every node takes the smallest root around it, and then what that one has taken.
+        near = (ends.join(roots.toDF("b", "near"), "b").select("node", "near")
+                .union(roots.select("node", "root")).groupBy("node").agg(F.min("near").alias("next")))
+        ahead = near.select(F.col("node").alias("next"), F.col("next").alias("far"))
+        step = near.join(ahead, "next").select("node", F.least("next", "far").alias("new"))
+        step = step.join(roots, "node").select("node", "new", "root").checkpoint()
         roots = step.select("node", F.col("new").alias("root"))
         if step.filter("new != root").isEmpty():
             return roots
@@ -169,7 +172,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
              .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(copies.select("node", "id"), "node")
-    texts = rows.join(wanted, ["node", "id"], "left_semi").select("node", "text")
+    texts = rows.join(broadcast_if_small(wanted), ["node", "id"], "left_semi").select("node", "text")
     with_texts = (pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b"))
     roots = components(_verified(with_texts, least).distinct())
 
