@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import compare
 from verdant.plans import grid
+from verdant.sources.tables import CELL_COLUMNS
 
 CASES = [
     (grid.detect_header_years, grid.DETECT_HEADER_YEARS_SQL),
@@ -17,6 +18,7 @@ CASES = [
     (grid.missing_workbooks, grid.MISSING_WORKBOOKS_SQL),
     (grid.promote_header, grid.PROMOTE_HEADER_SQL),
     (grid.ghg_restated, grid.GHG_RESTATED_SQL),
+    (grid.union_editions, grid.UNION_EDITIONS_SQL),
 ]
 
 
@@ -59,3 +61,26 @@ def test_ghg_second_sync_is_quiet(spark, sf001):
     kept = first.filter("action != 'delete'").withColumnRenamed("unit", "derived_unit").drop("action")
     second = grid.sync_ghg(kept, after)
     assert {r.action for r in second.select("action").distinct().collect()} == {"none"}
+
+
+def test_restated_series_takes_each_entitys_newest_edition(spark):
+    """A restated 2022 for entity A, none for B, which is absent from the newest edition; one row staged twice."""
+    rows = [("A_ESG_FY22_All.xlsx", 2022, 2022, 5, "10"), ("A_ESG_FY23_All.xlsx", 2023, 2022, 5, "12"),
+            ("A_ESG_FY23_All.xlsx", 2023, 2022, 5, "12"), ("B_ESG_FY22_All.xlsx", 2022, 2022, 9, "100")]
+    facts = spark.createDataFrame(rows, "source_file string, year_label int, year int, row_num int, value_text string").selectExpr(
+        "*", "'Scope 1' label", "'t' derived_unit", "cast(value_text as decimal(38,4)) value_num")
+    assert [tuple(r) for r in grid.restated_series(facts).collect()] == [(2022, "Scope 1", "t", 2023, 112, 2)]
+
+
+def test_restated_figures_count_changes_between_editions(spark, tmp_path):
+    def sheet(year, value):
+        cells = {"c01": "Site", "c02": "t", "c05": value, "c07": None, "c09": "5"}
+        head = {"c05": str(year - 2), "c07": str(year - 1), "c09": str(year)}
+        return [{**dict.fromkeys(CELL_COLUMNS), **c, "entity": "S", "sheet_name": "E", "row_num": k, "source_file": f"S{year}.xlsx",
+                 "year_label": year} for k, c in enumerate((head, cells), 1)]
+    rows = sheet(2020, "1") + sheet(2022, "7.5") + sheet(2021, "3")
+    schema = "entity string, sheet_name string, row_num int, source_file string, year_label int, " + ", ".join(f"{c} string" for c in CELL_COLUMNS)
+    names = [x.split()[0] for x in schema.split(", ")]
+    spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema).write.parquet(str(tmp_path / "site_rows.parquet"))
+    got = [tuple(r) for r in grid.restated_figures(spark, str(tmp_path)).collect()]
+    assert got == [("S", "E", "Site", "t", 2020, 2, 5, Decimal("7.5"), Decimal("2.5"), 1)]

@@ -86,3 +86,18 @@ def test_empty_source_folder_gives_empty_results(spark, odd):
     assert grid.count() == 0 and grid.columns == ingest.OUTPUT_COLUMNS
     coll = water_stream.collapse_water_stream(spark, src, os.path.join(work, "w"), os.path.join(work, "wc"))
     assert coll.count() == 0 and coll.columns == water_stream.RESULT_COLUMNS
+
+
+def test_folder_tables_and_appended_files_are_read(spark, odd):
+    t = Tables(spark, odd)
+    base = tempfile.mkdtemp(prefix="stream-base-")
+    t.sheet_catalog.write.parquet(os.path.join(base, "sheet_catalog.parquet"))
+    for part in (t.sheet_rows.filter("row_num % 2 = 0"), t.sheet_rows.filter("row_num % 2 = 1")):
+        part.write.mode("append").parquet(os.path.join(base, "sheet_rows.parquet"))
+        got = ingest.grid_stream_ingest(spark, base)
+        assert got.count() == Tables(spark, base).sheet_rows.count()
+    for part in (t.water_facts.filter("year < 2020"), t.water_facts.filter("year >= 2020")):
+        part.write.mode("append").parquet(os.path.join(base, "water_facts.parquet"))
+        got = water_stream.water_stream_collapse(spark, base)
+        facts = Tables(spark, base).water_facts
+        assert bag(got.collect()) == bag(water.collapse_water(water.filter_water(water.tag_water(facts))).collect())

@@ -50,7 +50,9 @@ def text_report(sections: Mapping[str, DataFrame]) -> DataFrame:
     """
     out = None
     for name, frame in sections.items():
-        cols = frame.columns[: len(REPORT_KEYS)]
+        cols = frame.columns
+        if len(cols) > len(REPORT_KEYS):
+            raise ValueError(f"section {name!r} has {len(cols)} columns; a report holds {len(REPORT_KEYS)}")
         keys = [F.col(cols[i]).cast("string") if i < len(cols) else F.lit(None).cast("string")
                 for i in range(len(REPORT_KEYS))]
         part = frame.select(F.lit(name).alias("section"), *[k.alias(REPORT_KEYS[i]) for i, k in enumerate(keys)])

@@ -64,21 +64,27 @@ def ghg_facts(grid: DataFrame, units: DataFrame, sheet: str = GHG_SHEET) -> Data
     )
 
 
+def entity(source_file: Column) -> Column:
+    """The reporting entity of a workbook: its file name up to the edition (``<entity>_ESG_FY<yy>_...``)."""
+    return F.regexp_replace(source_file, r"_ESG_FY[0-9]+.*$", "")
+
+
 def restated_series(facts: DataFrame) -> DataFrame:
-    """Emissions per fact year, label and unit as the newest edition reporting them states them.
+    """Emissions per fact year, label and unit, each entity's as its newest edition states them.
 
     Every edition restates the two years before it, so summing all editions
-    would count a year up to three times. Here each (year, label, unit) takes
-    the edition with the highest ``year_label`` that reports it, summed over
-    that edition's workbooks.
+    would count a year up to three times. Here each entity's figure comes from
+    its own newest edition that reports it, and the entities are summed. Rows
+    staged twice count once.
     """
     keys = ["year", "label", "derived_unit"]
-    per_edition = facts.groupBy(*keys, "year_label").agg(
-        F.sum("value_num").alias("value_num"), F.count_distinct("source_file").alias("workbooks"))
-    newest = per_edition.groupBy(*keys).agg(F.max(F.struct("year_label", "value_num", "workbooks")).alias("_n"))
-    return newest.select(*keys, F.col("_n.year_label").alias("edition"),
-                         F.col("_n.value_num").cast(DecimalType(38, 4)).alias("value_num"),
-                         F.col("_n.workbooks").alias("workbooks"))
+    per_edition = facts.distinct().groupBy(*keys, entity(F.col("source_file")).alias("entity"), "year_label").agg(
+        F.sum("value_num").alias("value_num"))
+    newest = per_edition.groupBy(*keys, "entity").agg(F.max(F.struct("year_label", "value_num")).alias("_n"))
+    return newest.groupBy(*keys).agg(
+        F.max("_n.year_label").alias("newest_edition"),
+        F.sum("_n.value_num").cast(DecimalType(38, 4)).alias("value_num"),
+        F.count("*").alias("entities"))
 
 
 def replace_sheets(target: DataFrame, batch: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -191,6 +197,33 @@ def reloaded_grid(spark: SparkSession, base: str) -> DataFrame:
     return replace_sheets(t.sheet_rows, t.reload_rows, t.reload_sheets)
 
 
+def union_editions(spark: SparkSession, base: str) -> DataFrame:
+    """The editions' grids stacked into one, with edition and catalog category; every row stays."""
+    t = Tables(spark, base)
+    categories = t.sheet_catalog.groupBy("year_label", "sheet_name").agg(F.min("category").alias("category"))
+    rows = t.sheet_rows.select("year_label", "sheet_name", "row_num", "source_file", *CELL_COLUMNS)
+    return rows.join(broadcast_if_small(categories), ["year_label", "sheet_name"], "left")
+
+
+def restated_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Site figures that several editions of an entity state, and how much later ones changed them."""
+    rows = Tables(spark, base).site_rows
+    headers = header_years(rows).select(*SHEET_KEY, "header_row", "y1", "y2", "y3")
+    pairs = F.array(*[F.struct(F.col(c).alias("cell"), F.col(y).alias("year")) for c, y in zip(VALUE_COLUMNS, ["y1", "y2", "y3"])])
+    stated = rows.join(headers, SHEET_KEY).filter((F.col("row_num") != F.col("header_row")) & F.col("c01").isNotNull()).select(
+        "entity", "sheet_name", F.col("c01").alias("label"), F.col("c02").alias("unit"), "year_label", F.inline(pairs))
+    stated = stated.withColumn("value", parse_report_number(F.col("cell"), 4)).filter("year IS NOT NULL AND value IS NOT NULL")
+    key = ["entity", "sheet_name", "label", "unit", "year"]
+    editions = stated.groupBy(*key, "year_label").agg(F.sum("value").cast(DecimalType(38, 4)).alias("value"))
+    # A figure has few editions, so they fit in one sorted array.
+    figures = editions.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("year_label", "value"))).alias("e"))
+    first, last = F.col("e")[0]["value"], F.element_at("e", -1)["value"]
+    changed = F.expr("size(filter(sequence(1, size(e) - 1), k -> e[k].value != e[k - 1].value))")
+    return figures.filter(F.size("e") > 1).select(
+        *key, F.size("e").cast("long").alias("editions"), first.alias("first_value"), last.alias("last_value"),
+        (last - first).cast(DecimalType(38, 4)).alias("change"), changed.cast("long").alias("times_restated"))
+
+
 def grid_reload(spark: SparkSession, base: str) -> DataFrame:
     """Replace every reloaded sheet and publish the grid, partitioned by edition, to a new folder."""
     return publish(reloaded_grid(spark, base), "staged_grid", partition_by=["year_label"])
@@ -385,11 +418,18 @@ LEFT JOIN stats st ON st.source_file = s.source_file AND st.sheet_name = s.sheet
 """
 
 GHG_RESTATED_SQL = f"""
-WITH f AS ({GHG_YEARLY_SQL}),
-e AS (SELECT year, label, derived_unit, year_label, sum(value_num) AS value_num,
-        count(DISTINCT source_file) AS workbooks
-      FROM f GROUP BY year, label, derived_unit, year_label)
-SELECT year, label, derived_unit, year_label AS edition, CAST(value_num AS DECIMAL(38,4)) AS value_num, workbooks
-FROM (SELECT *, row_number() OVER (PARTITION BY year, label, derived_unit ORDER BY year_label DESC) AS r FROM e) x
-WHERE r = 1
+WITH f AS (SELECT DISTINCT *, regexp_replace(source_file, '_ESG_FY[0-9]+.*$', '') AS entity FROM ({GHG_YEARLY_SQL}) g),
+e AS (SELECT year, label, derived_unit, entity, year_label, sum(value_num) AS value_num
+      FROM f GROUP BY year, label, derived_unit, entity, year_label),
+n AS (SELECT *, row_number() OVER (PARTITION BY year, label, derived_unit, entity ORDER BY year_label DESC) AS r FROM e)
+SELECT year, label, derived_unit, max(year_label) AS newest_edition, CAST(sum(value_num) AS DECIMAL(38,4)) AS value_num,
+       count(*) AS entities
+FROM n WHERE r = 1 GROUP BY year, label, derived_unit
+"""
+
+UNION_EDITIONS_SQL = f"""
+SELECT s.year_label, s.sheet_name, s.row_num, s.source_file, {', '.join('s.' + c for c in CELL_COLUMNS)}, c.category
+FROM sheet_rows s
+LEFT JOIN (SELECT year_label, sheet_name, min(category) AS category FROM sheet_catalog GROUP BY ALL) c
+  ON c.year_label = s.year_label AND c.sheet_name = s.sheet_name
 """

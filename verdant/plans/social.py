@@ -309,17 +309,17 @@ def cards_latest_by_section(spark: SparkSession, base: str) -> DataFrame:
 def social_cards_handoff(spark: SparkSession, base: str) -> DataFrame:
     """Recent-years card table (each section's last five calendar years).
 
-    Also publishes the four marts in conformed long shape and a manifest of
-    the handed-off datasets with their row counts.
+    Publishes it together with the four marts in conformed long shape and a
+    manifest of these five datasets with their row counts.
     """
     marts = publish(_marts(spark, base), "social_marts_long")
     cards = recent_by_section(marts, 4)
     conformed = sections(marts)
-    manifest = _areas(spark, MARTS, "dataset").join(
-        conformed.groupBy(F.col("section").alias("dataset")).count(), "dataset", "left"
-    ).select("dataset", F.coalesce("count", F.lit(0)).alias("row_count"))
-    publish_many({"social_conformed": conformed, "social_handoff_manifest": manifest})
-    return cards
+    names = conformed.select(F.col("section").alias("dataset")).unionByName(cards.select(F.lit("cards").alias("dataset")))
+    manifest = _areas(spark, [*MARTS, "cards"], "dataset").join(names.groupBy("dataset").count(), "dataset", "left").select(
+        "dataset", F.coalesce("count", F.lit(0)).alias("row_count"))
+    return publish_many({"social_conformed": conformed, "social_cards": cards,
+                         "social_handoff_manifest": manifest})["social_cards"]
 
 
 def year_spine(spark: SparkSession, base: str) -> DataFrame:

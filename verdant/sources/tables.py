@@ -62,6 +62,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """Table ``name`` as a pattern for file streams, which then read one file or a folder of part files alike."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base`` with its declared column order."""
     df = spark.read.parquet(table_path(base, name))

@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from verdant.session import stable_folder
-from verdant.sources.tables import CELL_COLUMNS, Tables, schema_of
+from verdant.sources.tables import CELL_COLUMNS, Tables, schema_of, stream_path
 
 OUTPUT_COLUMNS = ["source_file", "sheet_name", "row_num", "year_label", "category", *CELL_COLUMNS]
 
 
-def grid_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Staged rows of every Parquet file in ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schema_of("sheet_rows")).option("pathGlobFilter", glob)
+def grid_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Staged rows of every Parquet file in ``source_dir`` as a stream, with the declared schema.
+
+    ``source_dir`` may be a pattern; files added later are read by the next run.
+    """
+    reader = spark.readStream.schema(schema_of("sheet_rows"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -44,10 +46,10 @@ def with_category(rows: DataFrame, catalog: DataFrame, broadcast_rows: int = BRO
 
 
 def ingest_grid_stream(spark: SparkSession, source_dir: str, catalog: DataFrame, sink_dir: str,
-                       checkpoint_dir: str, glob: str = "*.parquet",
+                       checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file available now, then return the whole sink table."""
-    stream = with_category(grid_stream(spark, source_dir, glob, max_files_per_trigger), catalog)
+    stream = with_category(grid_stream(spark, source_dir, max_files_per_trigger), catalog)
     query = (stream.writeStream.format("parquet").outputMode("append").partitionBy("year_label")
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(sink_dir))
     query.awaitTermination()
@@ -60,7 +62,9 @@ def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
                            spark.createDataFrame([], schema_of("sheet_catalog"))).schema
     try:
         return spark.read.schema(schema).parquet(sink_dir).select(*OUTPUT_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).select(*OUTPUT_COLUMNS)
 
 
@@ -74,7 +78,7 @@ def grid_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     tag = hashlib.sha1(base.encode()).hexdigest()[:16]
     sink = stable_folder(spark, "grid_stream_ingest", tag, "table")
     ckpt = stable_folder(spark, "grid_stream_ingest", tag, "checkpoint")
-    return ingest_grid_stream(spark, base, Tables(spark, base).sheet_catalog, sink, ckpt, glob="sheet_rows.parquet")
+    return ingest_grid_stream(spark, stream_path(base, "sheet_rows"), Tables(spark, base).sheet_catalog, sink, ckpt)
 
 
 GRID_STREAM_INGEST_SQL = f"""

@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 from verdant.plans.water import collapse_water, filter_water, tag_water
 from verdant.session import stable_folder
-from verdant.sources.tables import schema_of
+from verdant.sources.tables import schema_of, stream_path
 
 RESULT_COLUMNS = ["sheet_name", "year", "row_label", "category", "subcategory", "value", "derived_unit"]
 _COMMITS = "_commits"
 
 
-def water_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Water facts of every Parquet file in ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schema_of("water_facts")).option("pathGlobFilter", glob)
+def water_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Water facts of every Parquet file in ``source_dir`` (or pattern) as a stream, with the declared schema."""
+    reader = spark.readStream.schema(schema_of("water_facts"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -43,9 +42,9 @@ def _snapshot_writer(sink_dir: str):
 
 
 def collapse_water_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file available now and return the latest complete result."""
-    collapsed = collapse_water(filter_water(tag_water(water_stream(spark, source_dir, glob, max_files_per_trigger))))
+    collapsed = collapse_water(filter_water(tag_water(water_stream(spark, source_dir, max_files_per_trigger))))
     query = (collapsed.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(sink_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -61,7 +60,9 @@ def latest_snapshot(spark: SparkSession, sink_dir: str) -> DataFrame:
     try:
         commits = spark.read.schema("epoch long, path string").parquet(f"{sink_dir}/{_COMMITS}")
         latest = commits.agg(F.max_by("path", "epoch")).first()[0]
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         latest = None
     if latest is None:
         return spark.createDataFrame([], _RESULT_DDL)
@@ -73,4 +74,4 @@ def water_stream_collapse(spark: SparkSession, base: str) -> DataFrame:
     tag = hashlib.sha1(base.encode()).hexdigest()[:16]
     sink = stable_folder(spark, "water_stream_collapse", tag, "result")
     ckpt = stable_folder(spark, "water_stream_collapse", tag, "checkpoint")
-    return collapse_water_stream(spark, base, sink, ckpt, glob="water_facts.parquet")
+    return collapse_water_stream(spark, stream_path(base, "water_facts"), sink, ckpt)
