@@ -25,12 +25,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators.sizing import broadcast_if_small
 from verdant.sources.tables import read_table
 
 SIMILAR = 0.8
 MIN_WORDS = 5
 RANK_SLOTS = 1 << 14  # words are counted in so many hash slots
-HASH_BITS = 48
+HASH_BITS = 40
 LINES_PER_TEXT = 1 << 31
 
 
@@ -70,11 +71,13 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The later sets of the pairs (``at``, ``other``) whose full similarity is high enough."""
-    one = sets.select("at", "codes")
-    two = sets.select(F.col("at").alias("other"), F.col("codes").alias("others"))
+    pairs = pairs.distinct().checkpoint()
+    needed = broadcast_if_small(pairs.select(F.explode(F.array("at", "other")).alias("at")).distinct())
+    one = sets.select("at", "codes").join(needed, "at", "left_semi")
+    two = one.toDF("other", "others")
     shared = F.size(F.array_intersect("codes", "others"))
-    checked = pairs.distinct().join(one, "at").join(two, "other")
-    return checked.filter(shared >= SIMILAR * (F.size("codes") + F.size("others") - shared)).select("at").distinct()
+    checked = pairs.join(one, "at").join(two, "other")
+    return checked.filter(shared >= SIMILAR * (F.size("codes") + F.size("others") - shared)).select("at").distinct().checkpoint()
 
 
 def _may_match(n: str, i: str, m: str, j: str) -> Column:
@@ -90,11 +93,11 @@ def kept_lines(texts: DataFrame) -> DataFrame:
     postings = _postings(sets)
     first = postings.groupBy("word").agg(F.min("at").alias("other"), F.count("*").alias("sets")).filter("sets > 1")
     pairs = postings.join(first, "word").filter("at > other").select("at", "other")
-    left = sets.join(_similar(pairs, sets), "at", "left_anti").checkpoint()
+    left = sets.join(broadcast_if_small(_similar(pairs, sets)), "at", "left_anti")
 
     later, earlier = _postings(left), _postings(left).toDF("other", "m", "j", "word")
     pairs = later.join(earlier, "word").filter((F.col("at") > F.col("other")) & _may_match("n", "i", "m", "j"))
-    return left.select("at").join(_similar(pairs.select("at", "other"), left), "at", "left_anti")
+    return left.select("at").join(broadcast_if_small(_similar(pairs.select("at", "other"), left)), "at", "left_anti")
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -163,18 +163,18 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
     keys = one_each.select("node", "n", F.explode("keys").alias("key"))
 
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    keys = keys.join(shared, "key")
+    keys = keys.join(shared, "key").checkpoint()
     degree = keys.groupBy("node").agg(F.sum("members").alias("degree"))
     keys = keys.join(degree, "node")
     hubs = keys.groupBy("key").agg(F.max(F.struct("degree", "node", "n")).alias("hub"))
     near = (F.col("n") >= least * F.col("hub.n")) & (F.col("hub.n") >= least * F.col("n"))
     pairs = (keys.join(hubs, "key").filter(near & (F.col("node") != F.col("hub.node")))
-             .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
+             .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct().checkpoint())
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(copies.select("node", "id"), "node")
     texts = rows.join(broadcast_if_small(wanted), ["node", "id"], "left_semi").select("node", "text")
     with_texts = (pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b"))
-    roots = components(_verified(with_texts, least).distinct())
+    roots = components(_verified(with_texts, least).distinct().checkpoint())
 
     members = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = members.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))
