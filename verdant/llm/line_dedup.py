@@ -3,14 +3,16 @@
 Lines are compared as sets of words. A set's words are ordered from rare to
 frequent, by counts over the whole corpus. Two sets with a Jaccard similarity
 of at least ``SIMILAR`` must share a word among the first few, so only these
-prefixes are joined, with filters on length and position; the similarity of
-what remains is computed in full.
+prefixes are joined. Filters on length, on position and on a 128-bit parity
+sketch of the set drop pairs that can't be similar; what remains is compared in
+full. Only prefixes and sketches are written, and the words of the few lines
+to compare are taken from the text again.
 
 The join runs in two steps, so that many variants of one line don't form all
-their pairs: first each set is compared with the earliest one for each of its
-prefix words, then those that are left are joined with each other. After that
-no two kept lines are similar, and each removed line had a similar one before
-it, by document id and line number.
+their pairs: first each set is compared with the earliest one that shares its
+smallest or largest hash or its rarest word, then those that are left are
+joined with each other. After that no two kept lines are similar, and each
+removed line had a similar one before it, by document id and line number.
 
 Defined results: lines of fewer than ``MIN_WORDS`` words repeat by chance and
 are kept; a document whose lines are all removed is dropped by
@@ -26,23 +28,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators.sizing import broadcast_if_small
+from verdant.session import run_folder
 from verdant.sources.tables import read_table
 
 SIMILAR = 0.8
 MIN_WORDS = 5
-RANK_SLOTS = 1 << 14  # words are counted in so many hash slots
+RANK_SLOTS = 1 << 18  # words are counted in so many hash slots
 HASH_BITS = 40
 LINES_PER_TEXT = 1 << 31
+ROUNDING = 1e-9
 
 
-def _lines_of_words(text: Column) -> Column:
-    """A text's lines, each as its words. Words stand between single spaces."""
-    return F.transform(F.split(text, "\n"), lambda line: F.split(line, " "))
+def _is_short(line: Column) -> Column:
+    return F.substring_index(line, " ", MIN_WORDS - 1) == line
 
 
 def word_ranks(texts: DataFrame) -> bytes:
     """For each hash slot, how frequent its words are, in quarters of a power of two."""
-    words = texts.select(F.explode(F.split("text", "[ \n]")).alias("word"))
+    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RANK_SLOTS)).alias("slot")).count()
     ranks = bytearray(RANK_SLOTS)
     for slot, count in counts.collect():  # RANK_SLOTS rows at most
@@ -50,54 +53,81 @@ def word_ranks(texts: DataFrame) -> bytes:
     return bytes(ranks)
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    """The lines that are long enough: ``at``, their place in the corpus, and ``line``."""
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "line")).filter(~_is_short(F.col("line")))
+    place = (F.coalesce("id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
+             + F.col("number")).cast("decimal(38,0)")
+    return lines.select(place.alias("at"), "line")
+
+
+def _hashes(line: str) -> Column:
+    """A line's distinct words, hashed."""
+    return F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)))
+
+
 def line_sets(texts: DataFrame) -> DataFrame:
-    """Distinct word sets of all lines: ``at`` (the first line with it), ``n`` and ``codes``, rare words first."""
+    """Distinct word sets of all lines: ``at`` (the first line with it), ``n`` (words), ``prefix`` (its rarest
+    words, rare ones first), ``marks`` (keys that similar sets mostly share) and ``even`` and ``odd`` (its sketch)."""
     ranks = F.lit(word_ranks(texts))
-    lines = texts.select("id", F.posexplode(_lines_of_words(F.col("text"))).alias("line", "words"))
-    lines = lines.filter(F.size("words") >= MIN_WORDS)
-    hashes = F.array_distinct(F.transform("words", lambda w: F.xxhash64(w)))
-    rank = lambda h: F.ascii(F.substring(ranks, (F.pmod(h, F.lit(RANK_SLOTS)) + 1).cast("int"), 1).cast("string"))
+    rank = lambda h: F.ascii(F.substring(ranks, (h.bitwiseAND(F.lit(RANK_SLOTS - 1)) + 1).cast("int"), 1).cast("string"))
     code = lambda h: F.shiftleft(rank(h).cast("long"), HASH_BITS) + h.bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-    place = (F.coalesce("id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
-             + F.col("line")).cast("decimal(38,0)")
-    coded = lines.select(place.alias("at"), hashes.alias("hashes")).select("at", F.sort_array(F.transform("hashes", code)).alias("codes"))
-    return coded.groupBy("codes").agg(F.min("at").alias("at")).select("at", F.size("codes").alias("n"), "codes")
+    hashed = _lines(texts).select("at", _hashes("line").alias("hashes"))
+    coded = hashed.select("at", F.array_min("hashes").alias("low"), F.array_max("hashes").alias("high"),
+                          F.sort_array(F.transform("hashes", code)).alias("codes"), F.size("hashes").alias("n"))
+    # Each word flips one of 128 bits, so two sketches differ in no more bits than the sets do in words.
+    sketch = "aggregate(codes, 0L, (bits, x) -> if(x & 64L = {}L, bits ^ shiftleft(1L, cast(x & 63L as int)), bits))"
+    sets = coded.select(
+        "at", "n", F.expr(f"slice(codes, 1, n - cast(ceil({SIMILAR} * n) as int) + 1)").alias("prefix"),
+        F.array("low", "high", F.get("codes", F.lit(0))).alias("marks"), F.xxhash64("codes").alias("whole"),
+        F.expr(sketch.format(0)).alias("even"), F.expr(sketch.format(64)).alias("odd"))
+    return sets.groupBy("whole", "n", "prefix", "marks", "even", "odd").agg(F.min("at").alias("at")).drop("whole")
+
+
+def _may_match(one: str, two: str) -> Column:
+    """Length filter, and the number of words in which two sets can differ at most."""
+    n, m = F.col(f"{one}.n"), F.col(f"{two}.n")
+    differ = sum(F.bit_count(F.col(f"{one}.{x}").bitwiseXOR(F.col(f"{two}.{x}"))) for x in ("even", "odd"))
+    return ((n >= SIMILAR * m) & (m >= SIMILAR * n)
+            & (differ <= (1 - SIMILAR) / (1 + SIMILAR) * (n + m) + ROUNDING))
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    prefix = F.expr(f"slice(codes, 1, n - cast(ceil({SIMILAR} * n) as int) + 1)")
-    return sets.filter("n > 0").select("at", "n", F.posexplode(prefix).alias("i", "word"))
+def _may_reach() -> Column:
+    """Positional filter: what two sets can still share from the places i of a common word on."""
+    n, i, m, j = map(F.col, ("x.n", "x.i", "y.n", "y.i"))
+    return F.least(n - i, m - j) + F.least(i, j) >= SIMILAR / (1 + SIMILAR) * (n + m) - ROUNDING
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The later sets of the pairs (``at``, ``other``) whose full similarity is high enough."""
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The later lines of the pairs (``at``, ``other``) whose full similarity is high enough."""
     pairs = pairs.distinct().checkpoint()
     needed = broadcast_if_small(pairs.select(F.explode(F.array("at", "other")).alias("at")).distinct())
-    one = sets.select("at", "codes").join(needed, "at", "left_semi")
-    two = one.toDF("other", "others")
-    shared = F.size(F.array_intersect("codes", "others"))
-    checked = pairs.join(one, "at").join(two, "other")
-    return checked.filter(shared >= SIMILAR * (F.size("codes") + F.size("others") - shared)).select("at").distinct().checkpoint()
-
-
-def _may_match(n: str, i: str, m: str, j: str) -> Column:
-    """Length and positional filter: what two sets can still share from positions i and j on."""
-    n, i, m, j = map(F.col, (n, i, m, j))
-    return ((n >= SIMILAR * m) & (m >= SIMILAR * n)
-            & (F.least(n - i, m - j) + F.least(i, j) >= SIMILAR / (1 + SIMILAR) * (n + m)))
+    one = _lines(texts).join(needed, "at", "left_semi").select("at", _hashes("line").alias("words"))
+    one = one.dropDuplicates(["at"]).checkpoint()
+    shared = F.size(F.array_intersect("words", "others"))
+    checked = pairs.join(one, "at").join(one.toDF("other", "others"), "other")
+    return checked.filter(shared >= SIMILAR * (F.size("words") + F.size("others") - shared)).select("at").distinct().checkpoint()
 
 
 def kept_lines(texts: DataFrame) -> DataFrame:
     """The lines that stay, among those long enough: ``at``."""
-    sets = line_sets(texts).checkpoint()
-    postings = _postings(sets)
-    first = postings.groupBy("word").agg(F.min("at").alias("other"), F.count("*").alias("sets")).filter("sets > 1")
-    pairs = postings.join(first, "word").filter("at > other").select("at", "other")
-    left = sets.join(broadcast_if_small(_similar(pairs, sets)), "at", "left_anti")
+    spark = texts.sparkSession
+    path = run_folder(spark, "line_sets")
+    line_sets(texts).write.parquet(path)
+    sets = spark.read.parquet(path)
+
+    marked = sets.select("at", "n", "even", "odd", F.explode("marks").alias("mark"))
+    first = marked.groupBy("mark").agg(F.min(F.struct("at", "n", "even", "odd")).alias("first"), F.count("*").alias("sets"))
+    pairs = marked.alias("x").join(first.filter("sets > 1").select("mark", "first.*").alias("y"), "mark")
+    pairs = pairs.filter((F.col("x.at") > F.col("y.at")) & _may_match("x", "y"))
+    left = sets.join(broadcast_if_small(_similar(pairs.select("x.at", F.col("y.at").alias("other")), texts)), "at", "left_anti")
 
-    later, earlier = _postings(left), _postings(left).toDF("other", "m", "j", "word")
-    pairs = later.join(earlier, "word").filter((F.col("at") > F.col("other")) & _may_match("n", "i", "m", "j"))
-    return left.select("at").join(broadcast_if_small(_similar(pairs.select("at", "other"), left)), "at", "left_anti")
+    # Both sides are the same table, so it is shuffled once.
+    postings = left.select("at", "n", "even", "odd", F.posexplode("prefix").alias("i", "word"))
+    pairs = postings.alias("x").join(postings.alias("y"), F.col("x.word") == F.col("y.word"))
+    pairs = pairs.filter((F.col("x.at") > F.col("y.at")) & _may_match("x", "y") & _may_reach())
+    similar = _similar(pairs.select("x.at", F.col("y.at").alias("other")), texts)
+    return left.select("at").join(broadcast_if_small(similar), "at", "left_anti")
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,15 +136,15 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     per_text = F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
     kept = kept_lines(texts).select(F.floor(F.col("at") / per_text).cast("long").alias("_key"),
                                     F.pmod("at", per_text).cast("int").alias("line"))
-    kept = kept.groupBy("_key").agg(F.collect_list("line").alias("_kept"))
+    kept = kept.groupBy("_key").agg(F.collect_list("line").alias("_kept")).checkpoint()
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
-    joined = docs.withColumn("_key", key).join(kept, "_key", "left")
-    lines = F.split(F.col(text_col), "\n")
-    short = lambda line: F.size(F.split(line, " ")) < MIN_WORDS
-    stays = F.filter(lines, lambda line, k: F.coalesce(F.array_contains("_kept", k), F.lit(False)) | short(line))
+    joined = docs.withColumns({"_key": key, "_lines": F.split(F.col(text_col), "\n")}).join(broadcast_if_small(kept), "_key", "left")
+    short = F.filter(F.transform("_lines", lambda line, k: F.when(_is_short(line), k)), lambda k: k.isNotNull())
+    stays = F.sort_array(F.array_union(F.coalesce("_kept", F.array().cast("array<int>")), short))
     joined = joined.withColumn("_stays", stays)
-    return joined.select(*(F.array_join("_stays", "\n").alias(c) if c == text_col else F.col(c) for c in docs.columns),
-                         F.coalesce(F.size(lines) - F.size("_stays"), F.lit(0)).cast("long").alias("n_removed"))
+    text = F.array_join(F.transform("_stays", lambda k: F.get("_lines", k)), "\n")
+    return joined.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns),
+                         F.coalesce(F.size("_lines") - F.size("_stays"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
