@@ -148,6 +148,18 @@ def upsert_catalog(catalog: DataFrame, entries: DataFrame, run_ts: Column) -> Da
     return _apply(catalog, winners, changed, run_ts, keep_deleted=True)
 
 
+def apply_entries(catalog: DataFrame, entries: DataFrame, run_ts: dt.datetime | None = None,
+                  seq_range: int = SEQ_RANGE) -> DataFrame:
+    """Publish the next catalog, the entries that break a constraint and the counts of changes."""
+    valid = entries.filter(is_valid(entries))
+    out = publish_many({
+        "catalog_quarantine": violations(entries),
+        "catalog_upsert_counts": upsert_summary(catalog, valid, seq_range),
+        "sheet_catalog": upsert_catalog(catalog, valid, _stamp(run_ts)),
+    })
+    return out["sheet_catalog"]
+
+
 def override_catalog(catalog: DataFrame, manual: DataFrame, run_ts: Column) -> DataFrame:
     """Force hand-made entries in: a matching key is always overwritten and stamped."""
     return _apply(catalog, manual, lambda t, s: F.lit(True), run_ts, keep_deleted=True)
@@ -226,14 +238,7 @@ def catalog_refresh(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     applied). Also publishes the per-edition insert/update/unchanged counts.
     """
     t = Tables(spark, base)
-    entries = listing_entries(t.sheet_listing)
-    valid = entries.filter(is_valid(entries))
-    out = publish_many({
-        "catalog_quarantine": violations(entries),
-        "catalog_upsert_counts": upsert_summary(t.sheet_catalog, valid),
-        "sheet_catalog": upsert_catalog(t.sheet_catalog, valid, _stamp(run_ts)),
-    })
-    return out["sheet_catalog"]
+    return apply_entries(t.sheet_catalog, listing_entries(t.sheet_listing), run_ts)
 
 
 # ---------------------------------------------------------------------------
