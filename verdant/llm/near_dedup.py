@@ -60,7 +60,8 @@ def shingles(text: str | None) -> np.ndarray:
         starts = np.ones(count, bool)
         starts[same] = False
         nth = place - np.maximum.accumulate(np.where(starts, place, 0))
-        out[order] = _mix(out[order] + nth.astype(np.uint64) * _ODD[-1])
+        again = nth > 0  # a shingle's first occurrence keeps its hash, as in a text that has it once
+        out[order[again]] = _mix(out[order[again]] + nth[again].astype(np.uint64) * _ODD[-1])
     return out
 
 
