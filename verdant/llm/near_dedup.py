@@ -9,8 +9,12 @@ an alignment of the two shingle sequences within a band around the diagonal; a
 pair is similar when the aligned part is at least ``SIMILAR`` of both together.
 Linked documents form a class.
 
-Exact copies share one node from the start. A bucket's comparisons grow with
-its size, not with its square.
+A hub then leaves its bucket, and while the others there are of several classes,
+new hubs are compared with the members of other classes, more of them each time.
+So any two documents of a bucket are compared or known to be of one class.
+
+Exact copies share one node from the start. The comparisons of a bucket whose
+members are similar grow with its size, not with its square.
 
 Defined results: texts of fewer than five words are one shingle; texts without
 words (null, empty) are one class; the smallest id names the class and is the
@@ -33,6 +37,7 @@ SIMILAR = 0.8
 SHINGLE = 5
 FUNCTIONS = 16
 KEPT = 3
+MORE_HUBS = 4  # times as many hubs in each further round
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, FUNCTIONS + SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -119,7 +124,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts ``text`` and ``other`` are similar."""
+    """The classes (a, b) of the pairs whose texts ``text`` and ``other`` are similar."""
 
     def run(batches):
         import pyarrow as pa
@@ -153,6 +158,44 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _linked(left: DataFrame, nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """``nodes`` with the ``root`` of their class, from the buckets ``left`` (key, node, n, degree, root)."""
+    near = (F.col("n") >= least * F.col("hub.n")) & (F.col("hub.n") >= least * F.col("n"))
+    compared, slots = None, 1
+    while True:
+        # One hub for each slot of a bucket, so that no bucket has to be sorted in one place.
+        slot = F.pmod(F.xxhash64("node"), F.lit(slots))
+        hubs = left.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("degree", "node", "n", "root")).alias("hub"))
+        hubs = hubs.select("key", "hub").checkpoint()
+        ends = [F.struct("degree", "node", "root"), F.struct("hub.degree", "hub.node", "hub.root")]
+        pairs = left.join(hubs, "key").filter(near & (F.col("root") != F.col("hub.root")))
+        pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+        pairs = pairs.select(F.col("x.node").alias("one"), F.col("y.node").alias("two"),
+                             F.col("x.root").alias("a"), F.col("y.root").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["one", "two"], "left_anti")
+        pairs = pairs.checkpoint()
+        done = pairs.select("one", "two")
+        compared = done if compared is None else compared.union(done)
+
+        wanted = pairs.select(F.explode(F.array("one", "two")).alias("node")).distinct().join(nodes.select("node", "id"), "node")
+        texts = rows.join(broadcast_if_small(wanted), ["node", "id"], "left_semi").select("node", "text")
+        with_texts = pairs.join(texts.toDF("one", "text"), "one").join(texts.toDF("two", "other"), "two")
+        links = _verified(with_texts, least).distinct().checkpoint()
+        left = left.join(hubs.select("key", F.col("hub.node").alias("node")), ["key", "node"], "left_anti")
+        if not links.isEmpty():
+            moved = components(links).toDF("root", "to")
+            left, nodes = (x.join(moved, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
+                           for x in (left, nodes))
+            nodes = nodes.checkpoint()
+        left = left.checkpoint()
+        mixed = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+        left = left.join(mixed.select("key"), "key", "left_semi").checkpoint()
+        if left.isEmpty():
+            return nodes
+        slots *= MORE_HUBS
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``class_id`` (its smallest id), ``class_size`` (rows) and ``kept``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -166,18 +209,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     keys = keys.join(shared, "key").checkpoint()
     degree = keys.groupBy("node").agg(F.sum("members").alias("degree"))
-    keys = keys.join(degree, "node")
-    hubs = keys.groupBy("key").agg(F.max(F.struct("degree", "node", "n")).alias("hub"))
-    near = (F.col("n") >= least * F.col("hub.n")) & (F.col("hub.n") >= least * F.col("n"))
-    pairs = (keys.join(hubs, "key").filter(near & (F.col("node") != F.col("hub.node")))
-             .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct().checkpoint())
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(copies.select("node", "id"), "node")
-    texts = rows.join(broadcast_if_small(wanted), ["node", "id"], "left_semi").select("node", "text")
-    with_texts = (pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b"))
-    roots = components(_verified(with_texts, least).distinct().checkpoint())
-
-    members = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keys = keys.join(degree, "node").withColumn("root", F.col("node"))
+    members = _linked(keys, copies.withColumn("root", F.col("node")), rows, least)
     classes = members.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))
     found = members.select("node", "root").join(classes, "root").drop("root")
     return sketched.select("node", "id").join(found, "node").select(
