@@ -14,8 +14,11 @@ smallest or largest hash or its rarest word, then those that are left are
 joined with each other. After that no two kept lines are similar, and each
 removed line had a similar one before it, by document id and line number.
 
-Defined results: lines of fewer than ``MIN_WORDS`` words repeat by chance and
-are kept; a document whose lines are all removed is dropped by
+Words stand between white space of any kind. Text written without spaces, as in
+Chinese, is one word, so such lines are found when they are equal.
+
+Defined results: lines of fewer than ``MIN_WORDS`` words and ``MIN_BYTES`` bytes
+repeat by chance and are kept; a document whose lines are all removed is dropped by
 ``without_repeated_lines``; null and empty texts stay as they are; rows with
 the same id count as one document; null ids come last.
 """
@@ -33,6 +36,8 @@ from verdant.sources.tables import read_table
 
 SIMILAR = 0.8
 MIN_WORDS = 5
+MIN_BYTES = 40  # in UTF-8, where a Chinese character, which says more than a letter, counts three
+SPACE = r"[\s\p{Z}]+"
 RANK_SLOTS = 1 << 18  # words are counted in so many hash slots
 HASH_BITS = 40
 LINES_PER_TEXT = 1 << 31
@@ -40,12 +45,17 @@ ROUNDING = 1e-9
 
 
 def _is_short(line: Column) -> Column:
-    return F.substring_index(line, " ", MIN_WORDS - 1) == line
+    few = F.size(_words(line)) < MIN_WORDS
+    return (F.octet_length(line) < MIN_BYTES) & few | ~line.rlike(r"[^\s\p{Z}]")
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, SPACE), "")
 
 
 def word_ranks(texts: DataFrame) -> bytes:
     """For each hash slot, how frequent its words are, in quarters of a power of two."""
-    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RANK_SLOTS)).alias("slot")).count()
     ranks = bytearray(RANK_SLOTS)
     for slot, count in counts.collect():  # RANK_SLOTS rows at most
@@ -63,7 +73,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _hashes(line: str) -> Column:
     """A line's distinct words, hashed."""
-    return F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(_words(F.col(line)), lambda w: F.xxhash64(w)))
 
 
 def line_sets(texts: DataFrame) -> DataFrame:
