@@ -49,6 +49,11 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``,
     ``contaminated`` and ``hits`` (positions of the words inside any window, from 0)."""
+    return _marked(docs, benchmark, id_col, text_col).drop("key")
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``contamination`` with ``key``, the hash of each row's text."""
     grams = benchmark_windows(benchmark)
     sizes = sorted(r[0] for r in grams.select("size").distinct().collect())  # ten values at most
     grams = broadcast_if_small(grams)
@@ -75,14 +80,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             .select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_words"),
                     F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-                    (F.size("hits") > 0).alias("contaminated"), "hits"))
+                    (F.size("hits") > 0).alias("contaminated"), "hits", "key"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; columns unchanged."""
-    marked = contamination(docs, benchmark, id_col, text_col).filter("contaminated")
-    marked = marked.select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(marked, docs[id_col].eqNullSafe(marked["_leaked"]), "left_anti")
+    marked = _marked(docs, benchmark, id_col, text_col).filter("contaminated")
+    marked = marked.select(F.col(id_col).alias("_leaked"), F.col("key").alias("_key")).distinct()
+    # An id may be null or stand for several texts, so the text counts too.
+    same = docs[id_col].eqNullSafe(marked["_leaked"]) & (F.xxhash64(docs[text_col]) == marked["_key"])
+    return docs.join(marked, same, "left_anti")
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:

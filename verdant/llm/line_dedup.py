@@ -20,12 +20,14 @@ Chinese, is one word, so such lines are found when they are equal.
 Defined results: lines of fewer than ``MIN_WORDS`` words and ``MIN_BYTES`` bytes
 repeat by chance and are kept; a document whose lines are all removed is dropped by
 ``without_repeated_lines``; null and empty texts stay as they are; rows with
-the same id count as one document; null ids come last.
+the same id and text count as one document; documents whose id is null or stands
+for several texts come last, in the order of a hash.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def word_ranks(texts: DataFrame) -> bytes:
 def _lines(texts: DataFrame) -> DataFrame:
     """The lines that are long enough: ``at``, their place in the corpus, and ``line``."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "line")).filter(~_is_short(F.col("line")))
-    place = (F.coalesce("id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
+    place = (F.col("id") * F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
              + F.col("number")).cast("decimal(38,0)")
     return lines.select(place.alias("at"), "line")
 
@@ -140,15 +142,30 @@ def kept_lines(texts: DataFrame) -> DataFrame:
     return left.select("at").join(broadcast_if_small(similar), "at", "left_anti")
 
 
+def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_key``, a number for each document: its id, or beyond all ids a hash of id and text
+    where the id is null or stands for several texts."""
+    number = F.col(id_col).cast("long")
+    beyond = F.xxhash64(number, text_col).cast("decimal(20,0)") + F.lit(Decimal(1 << 64))
+    texts = docs.select(number.alias("_id"), F.xxhash64(text_col).alias("hash")).filter("_id IS NOT NULL")
+    several = texts.groupBy("_id").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low < high")
+    several = several.select("_id", F.lit(True).alias("_several")).checkpoint()
+    own = number.isNotNull()
+    if not several.isEmpty():
+        docs = docs.join(broadcast_if_small(several), number == several["_id"], "left").drop("_id")
+        own = own & F.col("_several").isNull()
+    return docs.withColumn("_key", F.when(own, number.cast("decimal(20,0)")).otherwise(beyond).cast("decimal(20,0)")).drop("_several")
+
+
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated lines taken out of the text, and ``n_removed``, the number of them."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    numbered = _numbered(docs, id_col, text_col)
+    texts = numbered.select(F.col("_key").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     per_text = F.lit(LINES_PER_TEXT).cast("decimal(11,0)")
-    kept = kept_lines(texts).select(F.floor(F.col("at") / per_text).cast("long").alias("_key"),
+    kept = kept_lines(texts).select(F.floor(F.col("at") / per_text).cast("decimal(20,0)").alias("_key"),
                                     F.pmod("at", per_text).cast("int").alias("line"))
     kept = kept.groupBy("_key").agg(F.collect_list("line").alias("_kept")).checkpoint()
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
-    joined = docs.withColumns({"_key": key, "_lines": F.split(F.col(text_col), "\n")}).join(broadcast_if_small(kept), "_key", "left")
+    joined = numbered.withColumn("_lines", F.split(F.col(text_col), "\n")).join(broadcast_if_small(kept), "_key", "left")
     short = F.filter(F.transform("_lines", lambda line, k: F.when(_is_short(line), k)), lambda k: k.isNotNull())
     stays = F.sort_array(F.array_union(F.coalesce("_kept", F.array().cast("array<int>")), short))
     joined = joined.withColumn("_stays", stays)

@@ -17,8 +17,9 @@ Exact copies share one node from the start. The comparisons of a bucket whose
 members are similar grow with its size, not with its square.
 
 Defined results: texts of fewer than five words are one shingle; texts without
-words (null, empty) are one class; the smallest id names the class and is the
-document that stays; rows with the same id and text stay or go together.
+words (null, empty) are one class; the smallest id names the class and its
+document stays (of several texts under that id, one); null ids come last; rows
+with the same id and text stay or go together.
 Nodes are 64-bit hashes: with 30 billion texts some 25 pairs would be mixed up.
 """
 
@@ -27,7 +28,7 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators.sizing import broadcast_if_small
@@ -196,10 +197,19 @@ def _linked(left: DataFrame, nodes: DataFrame, rows: DataFrame, least: float) ->
         slots *= MORE_HUBS
 
 
+def _node(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``class_id`` (its smallest id), ``class_size`` (rows) and ``kept``."""
+    return _classified(docs, least, id_col, text_col).drop("node")
+
+
+def _classified(docs: DataFrame, least: float, id_col: str, text_col: str) -> DataFrame:
+    """``near_duplicates`` with the ``node`` of each row's text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.xxhash64(text).alias("node"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
+    rows = docs.select(_node(text_col).alias("node"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
     sketched = _sketched(rows).checkpoint()
     # One node for all copies of a text; its smallest id stands for it.
     copies = sketched.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("rows"), F.max("n").alias("n"))
@@ -211,16 +221,21 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
     degree = keys.groupBy("node").agg(F.sum("members").alias("degree"))
     keys = keys.join(degree, "node").withColumn("root", F.col("node"))
     members = _linked(keys, copies.withColumn("root", F.col("node")), rows, least)
-    classes = members.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))
+    classes = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"),
+                                          F.sum("rows").alias("class_size"))
     found = members.select("node", "root").join(classes, "root").drop("root")
+    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node"))
     return sketched.select("node", "id").join(found, "node").select(
-        F.col("id").alias(id_col), "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
+        F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "class_size", kept.alias("kept"), "node")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class; columns unchanged."""
-    gone = near_duplicates(docs, id_col=id_col, text_col=text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone.distinct(), docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    gone = _classified(docs, SIMILAR, id_col, text_col).filter(~F.col("kept"))
+    gone = gone.select(F.col(id_col).alias("_gone"), F.col("node").alias("_node")).distinct()
+    # An id may be null or stand for several texts, so the text counts too.
+    same = docs[id_col].cast("long").eqNullSafe(gone["_gone"]) & (_node(text_col) == gone["_node"])
+    return docs.join(gone, same, "left_anti")
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
