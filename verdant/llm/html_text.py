@@ -13,7 +13,7 @@ meaning is common knowledge, and matter where the labelled pages lack them.
 
 Defined results: a null or empty page, and one without content, gives an empty
 text; broken markup (unclosed tags, comments and scripts) is read as far as it
-goes; an empty table gives no rows.
+goes; an unclosed element such as ``object`` or ``svg`` hides nothing; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ LABELLED_PAGES = 5_000  # pages that the model is counted from, at most
 
 # Elements without an end tag, and those whose content isn't text of the page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = "script style template noscript svg title textarea iframe object math canvas audio video head"
+RAW = "script style title textarea"  # plain text up to the end tag, or the end of the page
+HIDDEN = set("template noscript svg iframe object math canvas audio video".split())
 # Elements that start a block; all others are part of the block around them.
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html label legend li main menu nav ol optgroup option
@@ -56,7 +57,7 @@ SMOOTH = 20.0  # nodes of either kind added to each look, so that rare ones say
 CHILDREN = (2.0, 80.0)
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + RAW.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -73,6 +74,21 @@ class Node:
         self.linked = 0
 
 
+def hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
+    """The start tags of closed hidden elements, each with its end tag, as places in ``tokens``."""
+    opened: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    ends = {}
+    for k, m in enumerate(tokens):
+        tag = (m["tag"] or "").lower()
+        if tag in HIDDEN:
+            if not m["end"]:
+                if tag not in ("svg", "math") or not m["attrs"].endswith("/"):  # only these can close themselves
+                    opened[tag].append(k)
+            elif opened[tag]:
+                ends[opened[tag].pop()] = k
+    return ends
+
+
 def parse(page: str) -> list[Node]:
     """The block elements of a page; a parent comes before its children."""
     nodes = [Node("root", [], -1)]
@@ -93,9 +109,15 @@ def parse(page: str) -> list[Node]:
             if tag in within:
                 return
 
-    for m in TOKEN.finditer(page):
-        text(page[at:m.start()])
+    tokens = list(TOKEN.finditer(page))
+    ends, until = hidden_parts(tokens), -1
+    for k, m in enumerate(tokens):
+        if k > until:
+            text(page[at:m.start()])
+            until = ends.get(k, until)
         at = m.end()
+        if k <= until:
+            continue
         tag = (m["tag"] or "").lower()
         if tag == "a":
             links = 0 if m["end"] else 1
