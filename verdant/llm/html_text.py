@@ -247,9 +247,7 @@ def train(pages: DataFrame, html_col: str = "html", limit: int = LABELLED_PAGES)
     chosen = pages.select(F.col(html_col).alias("html")).filter("html IS NOT NULL")
     chosen = chosen.filter(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share)
     found = chosen.mapInArrow(counts, "kind string, name string, content boolean, n long")
-    # Names that hardly any page uses carry no evidence; without them the model stays small.
-    least = 1 if total < 1000 else 3
-    found = found.groupBy("kind", "name", "content").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    found = found.groupBy("kind", "name", "content").agg(F.sum("n").alias("n"))
     return Model({(r[0], r[1], r[2]): r[3] for r in found.collect()})
 
 
