@@ -31,8 +31,8 @@ def currency_unit(unit: Column) -> Column:
     return F.coalesce(F.contains(F.collate(unit, "UNICODE_CI_AI"), F.lit(GOVERNANCE_CURRENCY)), F.lit(False))
 
 
-def classify_governance(gov: DataFrame) -> DataFrame:
-    """Non-total rows with a value, flagged, with a topic and a metric type."""
+def classify_governance(gov: DataFrame, *keep: str) -> DataFrame:
+    """Non-total rows with a value, flagged, with a topic and a metric type; columns in ``keep`` stay."""
     label = F.lower(F.col("label_norm"))
     rate = any_keyword(label, GOVERNANCE_RATE)
     currency = currency_unit(F.col("derived_unit"))
@@ -42,7 +42,7 @@ def classify_governance(gov: DataFrame) -> DataFrame:
         rate.cast("int").alias("is_rate_like"),
         currency.cast("int").alias("is_currency_like"),
         match_first(label, GOVERNANCE_TOPICS).alias("measure_group"),
-        F.when(rate, F.lit("rate")).when(currency, F.lit("amount")).otherwise(F.lit("count")).alias("metric_type"),
+        F.when(rate, F.lit("rate")).when(currency, F.lit("amount")).otherwise(F.lit("count")).alias("metric_type"), *keep,
     )
 
 

@@ -205,22 +205,58 @@ def union_editions(spark: SparkSession, base: str) -> DataFrame:
     return rows.join(broadcast_if_small(categories), ["year_label", "sheet_name"], "left")
 
 
-def restated_figures(spark: SparkSession, base: str) -> DataFrame:
-    """Site figures that several editions of an entity state, and how much later ones changed them."""
-    rows = Tables(spark, base).site_rows
+FIGURE_KEY = ["entity", "sheet_name", "label", "unit", "year"]
+
+
+def stated_figures(rows: DataFrame) -> DataFrame:
+    """Site figures with ``e``, the editions that state them and their values there, oldest first."""
     headers = header_years(rows).select(*SHEET_KEY, "header_row", "y1", "y2", "y3")
     pairs = F.array(*[F.struct(F.col(c).alias("cell"), F.col(y).alias("year")) for c, y in zip(VALUE_COLUMNS, ["y1", "y2", "y3"])])
     stated = rows.join(headers, SHEET_KEY).filter((F.col("row_num") != F.col("header_row")) & F.col("c01").isNotNull()).select(
         "entity", "sheet_name", F.col("c01").alias("label"), F.col("c02").alias("unit"), "year_label", F.inline(pairs))
     stated = stated.withColumn("value", parse_report_number(F.col("cell"), 4)).filter("year IS NOT NULL AND value IS NOT NULL")
-    key = ["entity", "sheet_name", "label", "unit", "year"]
-    editions = stated.groupBy(*key, "year_label").agg(F.sum("value").cast(DecimalType(38, 4)).alias("value"))
+    editions = stated.groupBy(*FIGURE_KEY, "year_label").agg(F.sum("value").cast(DecimalType(38, 4)).alias("value"))
     # A figure has few editions, so they fit in one sorted array.
-    figures = editions.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("year_label", "value"))).alias("e"))
+    return editions.groupBy(*FIGURE_KEY).agg(F.array_sort(F.collect_list(F.struct("year_label", "value"))).alias("e"))
+
+
+def known_totals(rows: DataFrame) -> DataFrame:
+    """Totals of site figures as known at each edition: ``(as_of, sheet_name, unit, year, figures, total_value)``.
+
+    A figure keeps its value until a later edition restates it. Each edition
+    therefore changes a total only by the figures it states: these changes are
+    summed first, and a total is the sum of all changes up to its edition.
+    """
+    change = F.transform("e", lambda x, k: F.struct(
+        x["year_label"].alias("edition"), (k == 0).cast("long").alias("figures"),
+        (x["value"] - F.coalesce(F.get("e", k - 1)["value"], F.lit(0))).cast(DecimalType(38, 4)).alias("value")))
+    group = ["sheet_name", "unit", "year"]
+    changes = (stated_figures(rows).select(*group, F.inline(change)).groupBy(*group, "edition")
+               .agg(F.sum("figures").alias("figures"), F.sum("value").cast(DecimalType(38, 4)).alias("value")))
+    editions = rows.agg(F.collect_set("year_label")).scalar()
+    first = changes.groupBy(*group).agg(F.min("edition").alias("first"))
+    # Editions without a change to a total still show it.
+    spine = first.select(*group, "first", F.explode(editions).alias("edition")).filter(F.col("edition") >= F.col("first"))
+    rows_there = changes.unionByName(spine.select(*group, "edition", F.lit(0).cast("long").alias("figures"),
+                                                  F.lit(0).cast(DecimalType(38, 4)).alias("value")))
+    per_edition = rows_there.groupBy(*group, "edition").agg(F.sum("figures").alias("figures"), F.sum("value").alias("value"))
+    so_far = Window.partitionBy(*group).orderBy("edition")
+    return per_edition.select(F.col("edition").alias("as_of"), *group, F.sum("figures").over(so_far).alias("figures"),
+                              F.sum("value").over(so_far).cast(DecimalType(38, 4)).alias("total_value"))
+
+
+def figures_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly totals of the site figures as each edition knew them, before later ones restated them."""
+    return known_totals(Tables(spark, base).site_rows)
+
+
+def restated_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Site figures that several editions of an entity state, and how much later ones changed them."""
+    figures = stated_figures(Tables(spark, base).site_rows)
     first, last = F.col("e")[0]["value"], F.element_at("e", -1)["value"]
     changed = F.expr("size(filter(sequence(1, size(e) - 1), k -> e[k].value != e[k - 1].value))")
     return figures.filter(F.size("e") > 1).select(
-        *key, F.size("e").cast("long").alias("editions"), first.alias("first_value"), last.alias("last_value"),
+        *FIGURE_KEY, F.size("e").cast("long").alias("editions"), first.alias("first_value"), last.alias("last_value"),
         (last - first).cast(DecimalType(38, 4)).alias("change"), changed.cast("long").alias("times_restated"))
 
 

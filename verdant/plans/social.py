@@ -124,13 +124,8 @@ def classify_training(social: DataFrame) -> DataFrame:
     )
 
 
-def social_marts(social: DataFrame) -> DataFrame:
-    """All four yearly marts in one pass: ``(mart, year, metric, value_num)``.
-
-    hs_counts and workforce sum, hs_rates averages, training sums counts and
-    averages hours per employee; means are sum / count rounded half away from
-    zero to six places.
-    """
+def mart_entries(social: DataFrame, *keep: str) -> DataFrame:
+    """Every fact once for each mart it counts in: ``(mart, year, metric, v)`` and the columns in ``keep``."""
     label = _label()
     value = _value()
     s_type = safety_type()
@@ -151,11 +146,20 @@ def social_marts(social: DataFrame) -> DataFrame:
         entry(t_ok & (t_group != "other"), F.lit("training"), t_type),
         entry(usable & measure.isNotNull(), F.lit("workforce"), measure),
     )
-    routed = social.select(
-        F.col("year_guess").alias("year"), value.alias("v"),
+    return social.select(
+        F.col("year_guess").alias("year"), value.alias("v"), *keep,
         F.explode(F.filter(routes, lambda r: r.isNotNull())).alias("r"),
-    ).select(F.col("r.mart").alias("mart"), "year", F.col("r.metric").alias("metric"), "v")
-    agg = routed.groupBy("mart", "year", "metric").agg(F.sum("v").alias("s"), F.count("v").alias("n"))
+    ).select(F.col("r.mart").alias("mart"), "year", F.col("r.metric").alias("metric"), "v", *keep)
+
+
+def social_marts(social: DataFrame) -> DataFrame:
+    """All four yearly marts in one pass: ``(mart, year, metric, value_num)``.
+
+    hs_counts and workforce sum, hs_rates averages, training sums counts and
+    averages hours per employee; means are sum / count rounded half away from
+    zero to six places.
+    """
+    agg = mart_entries(social).groupBy("mart", "year", "metric").agg(F.sum("v").alias("s"), F.count("v").alias("n"))
     is_mean = (F.col("mart") == "hs_rates") | ((F.col("mart") == "training")
                                                & (F.col("metric") == "hours_per_employee"))
     return agg.select(

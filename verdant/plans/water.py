@@ -83,8 +83,8 @@ def factor_table(spark: SparkSession, factors=DEFAULT_FACTORS) -> DataFrame:
     )
 
 
-def normalize_units(facts: DataFrame, factors: DataFrame) -> DataFrame:
-    """Scale values to a base unit; unknown or NULL units pass through unchanged.
+def normalize_units(facts: DataFrame, factors: DataFrame, *keep: str) -> DataFrame:
+    """Scale values to a base unit; unknown or NULL units pass through unchanged, and so do columns in ``keep``.
 
     ``factors`` is a caller's parameter table (unit, base_unit, factor) and is
     broadcast after a size check; units match exactly after trimming spaces.
@@ -97,7 +97,7 @@ def normalize_units(facts: DataFrame, factors: DataFrame) -> DataFrame:
         "sheet_name", "category", "subcategory", "year", "row_label",
         F.when(matched, (F.col("value") * F.col("_f_factor")).cast(DecimalType(38, 6)))
         .otherwise(F.col("value")).alias("value"),
-        F.when(matched, F.col("_f_base")).otherwise(F.col("derived_unit")).alias("derived_unit"),
+        F.when(matched, F.col("_f_base")).otherwise(F.col("derived_unit")).alias("derived_unit"), *keep,
     )
 
 

@@ -54,6 +54,17 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), view: bo
     return _read(df, name, path, view)
 
 
+def store(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+    """Write ``df`` without logging it: the frame read back and its path, for ``announce`` once all of a set is written."""
+    path = _write(df, name, partition_by)
+    return _read(df, name, path, view=False), path
+
+
+def announce(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Log stored outputs under their names, all at once."""
+    _log(spark, list(paths.items()))
+
+
 def publish_many(frames: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
                  view: bool = True) -> dict[str, DataFrame]:
     """Publish related outputs together: all are written first, then logged in one append.
