@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from verdant.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTS = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost"]
 
 
@@ -83,7 +82,7 @@ def text_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
                         F.array_remove(F.split(text, SPACE), "").alias("words"))
     size, length = F.size("words"), F.length("text")
     checks = [size < 100, 100 * F.size(F.array_distinct("words")) < 80 * size,
-              100 * (length - F.length(F.translate("text", CAPITALS, ""))) > 10 * length, F.col("text").rlike("[#$%&*|]")]
+              100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 10 * length, F.col("text").rlike("[#$%&*|]")]
     fails = sum((F.when(c, 1 << k).otherwise(0) for k, c in enumerate(checks)), F.lit(0))
     judged = words.select("doc_id", "part", F.sha2("text", 256).alias("sha"), fails.alias("fails"))
 

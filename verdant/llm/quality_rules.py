@@ -46,24 +46,18 @@ STOP_WORDS = [
 ]
 
 SPACE = r"[\x20\x09-\x0D]+"
-SPACE_CHARS = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Every run of PASSAGE words, also overlapping ones, in text with single spaces.
+PASSAGES = r"(?<![^ ])(?=((?:[^ ]++ ){%d}[^ ]++))" % (PASSAGE - 1)
+STOP_WORD = r"(?i)(?<![^ ])(?:%s)(?=[.,;:!?]*+(?: |\z))" % "|".join(STOP_WORDS)
 
 
-def _without(text: Column, chars: str) -> Column:
-    return F.translate(text, chars, "")
+def _length_of(text: Column, others: str) -> Column:
+    """Characters of ``text`` outside the class ``others``; removing runs of the rest is the fastest built-in way."""
+    return F.length(F.regexp_replace(text, others, ""))
 
 
-def _repeated_words(words: Column, passages: Column) -> Column:
-    """Words inside passages that occur more than once; ``passages`` holds a hash for each place.
-
-    Equal passages have equal hashes, so a text without equal hashes needs no
-    comparison. The others are sorted by their words: equal neighbours repeat.
-    """
-    passage = F.transform(F.sequence(F.lit(0), F.size(words) - PASSAGE), lambda i: F.struct(
-        F.concat_ws(" ", *[F.get(words, i + k) for k in range(PASSAGE)]).alias("words"), i.alias("at")))
-
+def _repeated_words(passages: Column) -> Column:
+    """Words inside passages that occur more than once: sorted, equal passages are neighbours."""
     def same(rows: Column, x: Column, k: Column) -> Column:
         return F.coalesce(F.get(rows, k)["words"] == x["words"], F.lit(False))
 
@@ -77,8 +71,9 @@ def _repeated_words(words: Column, passages: Column) -> Column:
                                       (seen["n"] + F.least(F.lit(PASSAGE), at + PASSAGE - seen["end"])).alias("n")),
             lambda seen: seen["n"])
 
+    placed = F.transform(passages, lambda words, at: F.struct(words.alias("words"), at.alias("at")))
     # A one-element array names the sorted passages, which are then built once.
-    repeated = F.transform(F.array(F.sort_array(passage)), covered)[0]
+    repeated = F.transform(F.array(F.sort_array(placed)), covered)[0]
     return F.when(F.size(F.array_distinct(passages)) < F.size(passages), repeated).otherwise(0)
 
 
@@ -86,27 +81,24 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` as the column ``row``, with the counts of its text beside it."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.struct("*").alias("row"), text.alias("text")).select(
-        "row", "text",
-        F.array_remove(F.split("text", SPACE), "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: F.length(_without(line, SPACE_CHARS)) > 0).alias("lines"))
-    hashed = split.withColumn("passages", F.when(F.size("words") >= PASSAGE, F.transform(
-        F.sequence(F.lit(0), F.size("words") - PASSAGE),
-        lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(PASSAGE)]))).otherwise(F.array().cast("array<bigint>")))
-    stop_word = F.filter("words", lambda w: F.lower(F.rtrim(w, F.lit(".,;:!?"))).isin(STOP_WORDS))
+        "row", "text", F.trim(F.regexp_replace("text", SPACE, " ")).alias("plain"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
+    parts = split.withColumn("passages", F.regexp_extract_all("plain", F.lit(PASSAGES), 1)).withColumn(
+        "word_chars", F.length(F.replace("plain", F.lit(" "), F.lit(""))))
     counts = F.struct(
-        F.size("words").cast("long").alias("n_words"),
-        F.length(_without(F.col("text"), SPACE_CHARS)).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
-        (F.length("text") - F.length(_without(F.col("text"), CAPITALS))).cast("long").alias("n_capitals"),
+        F.when(F.col("word_chars") > 0, F.length("plain") - F.col("word_chars") + 1).otherwise(0).cast("long").alias("n_words"),
+        F.col("word_chars").cast("long").alias("word_chars"),
+        _length_of(F.col("plain"), r"[^#*$%&|<>]+").cast("long").alias("n_symbols"),
+        _length_of(F.col("plain"), "[^A-Z]+").cast("long").alias("n_capitals"),
         # One more than found, so that a short text without any still passes.
-        (F.size(stop_word) + 1).cast("long").alias("n_stop_words"),
+        (F.regexp_count("plain", F.lit(STOP_WORD)) + 1).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words"), F.col("passages")).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("passages")).cast("long").alias("n_repeat_words"),
     )
-    # Spark would move a filter on the counts below them and split the text again for every word.
+    # Spark would move a filter on the counts below them and count again for it.
     # It never moves one below generated columns.
-    return hashed.select("row", F.inline(F.array(counts)))
+    return parts.select("row", F.inline(F.array(counts)))
 
 
 def _ratio(part: str, whole: str) -> Column:
