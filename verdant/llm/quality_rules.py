@@ -16,7 +16,7 @@ length is read whole; other columns, whatever their names, don't matter.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +46,6 @@ STOP_WORDS = [
 ]
 
 SPACE = r"[\x20\x09-\x0D]+"
-# Every run of PASSAGE words, also overlapping ones, in text with single spaces.
-PASSAGES = r"(?<![^ ])(?=((?:[^ ]++ ){%d}[^ ]++))" % (PASSAGE - 1)
-STOP_WORD = r"(?i)(?<![^ ])(?:%s)(?=[.,;:!?]*+(?: |\z))" % "|".join(STOP_WORDS)
 
 
 def _length_of(text: Column, others: str) -> Column:
@@ -56,14 +53,27 @@ def _length_of(text: Column, others: str) -> Column:
     return F.length(F.regexp_replace(text, others, ""))
 
 
-def _repeated_words(passages: Column) -> Column:
-    """Words inside passages that occur more than once: sorted, equal passages are neighbours."""
-    def same(rows: Column, x: Column, k: Column) -> Column:
-        return F.coalesce(F.get(rows, k)["words"] == x["words"], F.lit(False))
+def _repeated(rows: Column, field: str) -> Column:
+    """Those of the sorted ``rows`` whose ``field`` another row has too, thus a neighbour."""
+    def same(x: Column, k: Column) -> Column:
+        return F.coalesce(F.get(rows, k)[field] == x[field], F.lit(False))
 
+    return F.filter(rows, lambda x, k: same(x, k - 1) | same(x, k + 1))
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _repeated_words(passages: Column, hashes: Column) -> Column:
+    """Words inside passages that occur more than once.
+
+    Equal passages have equal hashes, so the hashes are compared first, and
+    the words themselves only where hashes are equal.
+    """
     def covered(rows: Column) -> Column:
-        places = F.sort_array(F.transform(
-            F.filter(rows, lambda x, k: same(rows, x, k - 1) | same(rows, x, k + 1)), lambda x: x["at"]))
+        places = F.sort_array(F.transform(_repeated(rows, "words"), lambda x: x["at"]))
         start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
         return F.aggregate(
             places, start,
@@ -71,10 +81,12 @@ def _repeated_words(passages: Column) -> Column:
                                       (seen["n"] + F.least(F.lit(PASSAGE), at + PASSAGE - seen["end"])).alias("n")),
             lambda seen: seen["n"])
 
-    placed = F.transform(passages, lambda words, at: F.struct(words.alias("words"), at.alias("at")))
-    # A one-element array names the sorted passages, which are then built once.
-    repeated = F.transform(F.array(F.sort_array(placed)), covered)[0]
-    return F.when(F.size(F.array_distinct(passages)) < F.size(passages), repeated).otherwise(0)
+    def alike(rows: Column) -> Column:
+        return F.transform(_repeated(rows, "hash"), lambda x: F.struct(F.get(passages, x["at"]).alias("words"), x["at"].alias("at")))
+
+    placed = F.transform(hashes, lambda x, at: F.struct(x.alias("hash"), at.alias("at")))
+    words = _named(F.sort_array(placed), lambda rows: _named(F.sort_array(alike(rows)), covered))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), words).otherwise(0)
 
 
 def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -83,18 +95,22 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     split = docs.select(F.struct("*").alias("row"), text.alias("text")).select(
         "row", "text", F.trim(F.regexp_replace("text", SPACE, " ")).alias("plain"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
-    parts = split.withColumn("passages", F.regexp_extract_all("plain", F.lit(PASSAGES), 1)).withColumn(
-        "word_chars", F.length(F.replace("plain", F.lit(" "), F.lit(""))))
+    words = split.withColumn("words", F.array_remove(F.split("plain", " "), ""))
+    # The words, and the words from the second, third, ... on, side by side.
+    n_passages = F.greatest(F.size("words") - (PASSAGE - 1), F.lit(0))
+    parts = words.withColumn("passages", F.arrays_zip(
+        *[F.slice("words", k + 1, n_passages).alias(f"word_{k}") for k in range(PASSAGE)])).withColumn(
+        "hashes", F.transform("passages", lambda words: F.xxhash64(words)))
     counts = F.struct(
-        F.when(F.col("word_chars") > 0, F.length("plain") - F.col("word_chars") + 1).otherwise(0).cast("long").alias("n_words"),
-        F.col("word_chars").cast("long").alias("word_chars"),
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.replace("plain", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
         _length_of(F.col("plain"), r"[^#*$%&|<>]+").cast("long").alias("n_symbols"),
         _length_of(F.col("plain"), "[^A-Z]+").cast("long").alias("n_capitals"),
         # One more than found, so that a short text without any still passes.
-        (F.regexp_count("plain", F.lit(STOP_WORD)) + 1).cast("long").alias("n_stop_words"),
+        (F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))) + 1).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("passages")).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("passages"), F.col("hashes")).cast("long").alias("n_repeat_words"),
     )
     # Spark would move a filter on the counts below them and count again for it.
     # It never moves one below generated columns.
