@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verdant.functions.text import loose_key
+from verdant.operators.constraints import breaking_rows, broken_counts
 from verdant.operators.reconcile import next_ids, reconcile
+from verdant.plans.grid import category_lookup
 from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
 
@@ -241,6 +245,79 @@ def catalog_refresh(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     return apply_entries(t.sheet_catalog, listing_entries(t.sheet_listing), run_ts)
 
 
+# Constraints of the stored tables: (rule, column or key columns, parameter).
+STORED_TABLE_RULES = {
+    "sheet_catalog": [
+        *[("not_null", c, None) for c in [*NOT_NULL, "created_at"]],
+        *[("too_long", c, n) for c, n in LENGTH_LIMITS.items()],
+        ("bad_value", "category", CATEGORIES),
+        ("unique", "sheet_id", None), ("unique", "year_label,sheet_name", None),
+    ],
+    "sheet_units": [
+        *[("not_null", c, None) for c in ["sheet_name", "year_label", "unit"]],
+        ("too_long", "sheet_name", 200), ("too_long", "unit", 100),
+        ("unique", "sheet_name,year_label", None),
+    ],
+    "water_yearly": [
+        *[("not_null", c, None) for c in ["sheet_name", "year", "derived_unit", "load_dts"]],
+        ("too_long", "sheet_name", 255), ("too_long", "category", 255), ("too_long", "subcategory", 255),
+        ("too_long", "row_label", 1000), ("too_long", "derived_unit", 50),
+        ("unique", "water_yearly_id", None), ("unique", "sheet_name,year,row_label", None),
+    ],
+    "sheet_rows": [("unique", "source_file,sheet_name,row_num", None)],
+}
+
+
+def stored_table_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that break each constraint of the stored tables; the rows themselves are published per table."""
+    tables = {name: getattr(Tables(spark, base), name) for name in STORED_TABLE_RULES}
+    publish_many({f"{name}_breaking_rows": breaking_rows(table, STORED_TABLE_RULES[name]) for name, table in tables.items()})
+    counts = [broken_counts(table, STORED_TABLE_RULES[name]).select(F.lit(name).alias("table_name"), "rule", "checked", "broken")
+              for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def name_pieces(name: Column) -> Column:
+    """The distinct three-character pieces of a name, or the whole of a shorter one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name) - 2, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda k: F.substring(name, k, F.lit(3))))
+
+
+def similar_entries(sheets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The most similar catalog entry for each ``(year_label, sheet_name)``, with the share of pieces both names have.
+
+    Names are compared without case and outer blanks. Only names that share a
+    piece meet, in a join on pieces of distinct names. Equal scores go to the
+    nearest edition, then the later one, then the first name.
+    """
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        names = rows.select(loose_key(F.col("sheet_name")).alias(name)).distinct()
+        found = names.withColumn("pieces", name_pieces(F.col(name)))
+        return found.select(name, F.size("pieces").alias(f"{name}_size"), F.explode("pieces").alias("piece"))
+
+    shared = F.count("*")
+    scores = (pieces(sheets, "wanted").join(pieces(catalog, "known"), "piece")
+              .groupBy("wanted", "known", "wanted_size", "known_size").agg(shared.alias("shared"))
+              .select("wanted", "known", (F.col("shared") / (F.col("wanted_size") + F.col("known_size") - F.col("shared"))).alias("score")))
+    entries = catalog.select(loose_key(F.col("sheet_name")).alias("known"), F.col("sheet_name").alias("name"),
+                             F.col("year_label").alias("edition"), "category").distinct()
+    rank = F.struct((-F.col("score")).alias("score"), F.abs(F.col("edition") - F.col("year_label")).alias("distance"),
+                    (-F.col("edition")).alias("edition"), "name", "category")
+    best = (sheets.withColumn("wanted", loose_key(F.col("sheet_name"))).join(scores, "wanted", "left").join(entries, "known", "left")
+            .groupBy("year_label", "sheet_name").agg(F.min(F.when(F.col("score").isNotNull(), rank)).alias("best")))
+    return best.select("year_label", "sheet_name", F.col("best.name").alias("suggested_name"),
+                       (-F.col("best.edition")).alias("suggested_year"), "best.category",
+                       F.coalesce(-F.col("best.score"), F.lit(0.0)).alias("score"))
+
+
+def unmatched_sheet_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """A catalog entry to look at for every loaded sheet that the catalog lookup doesn't find."""
+    t = Tables(spark, base)
+    sheets = t.sheet_rows.select("year_label", "source_file", "sheet_name").distinct()
+    unmatched = category_lookup(sheets, t.sheet_catalog).filter("match_kind = 'none'").select("year_label", "sheet_name").distinct()
+    return similar_entries(unmatched, t.sheet_catalog)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------

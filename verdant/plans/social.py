@@ -23,6 +23,7 @@ from verdant.functions.rules import (
     sql_match_first,
 )
 from verdant.functions.text import cut
+from verdant.operators.rule_table import RULES_DDL, classify
 from verdant.sources.publish import publish, publish_many
 from verdant.sources.tables import Tables
 
@@ -450,6 +451,37 @@ def social_rate_range(spark: SparkSession, base: str) -> DataFrame:
     return safety.unionByName(training)
 
 
+def safety_rule_table(spark: SparkSession) -> DataFrame:
+    """The built-in safety rules as a rule table, to be edited and tried out."""
+    def pattern(keyword: str) -> str:
+        text = keyword.removeprefix("^").replace("%", "[%]")
+        return f"{text}%" if keyword.startswith("^") else f"%{text}%"
+
+    return spark.createDataFrame([(k, name, pattern(word)) for k, (name, words) in enumerate(SAFETY_RULES, 1) for word in words], RULES_DDL)
+
+
+def class_changes(facts: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Every distinct label with its class under both rule tables and the number of its facts."""
+    labels = facts.groupBy("label_norm").agg(F.count("*").alias("facts"))
+    both = classify(classify(labels, current, "label_norm", "current_class"), proposed, "label_norm", "proposed_class")
+    return both.select("label_norm", "current_class", "proposed_class",
+                       (F.col("current_class") != F.col("proposed_class")).alias("changed"), "facts")
+
+
+def rule_change_impact(spark: SparkSession, base: str, current: DataFrame | None = None,
+                       proposed: DataFrame | None = None) -> DataFrame:
+    """What an edited rule table would change before it goes live.
+
+    Without a proposal, one is shown that gives accident rates a class of their
+    own and no longer counts "verletzung" as a sign of an incident.
+    """
+    current = current or safety_rule_table(spark)
+    if proposed is None:
+        added = spark.createDataFrame([(0, "accident_rate", "%accident rate%")], RULES_DDL)
+        proposed = current.filter(F.col("pattern") != "%verletzung%").unionByName(added)
+    return class_changes(Tables(spark, base).social_facts, current, proposed)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
