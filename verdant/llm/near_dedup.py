@@ -3,18 +3,20 @@
 A document is its sequence of five-word shingles, labelled by occurrence. Each
 of several hash functions picks the ``KEPT`` smallest of them and keeps their
 text order, so that documents share a sketch when they are close in edits, not
-only in content. Documents that share a sketch form a bucket. Its hub, the
-member that shares most sketches with others, is compared with each of them by
-an alignment of the two shingle sequences within a band around the diagonal; a
-pair is similar when the aligned part is at least ``SIMILAR`` of both together.
-Linked documents form a class.
+only in content. Documents that share a sketch form a bucket. Two documents are
+compared by an alignment of their shingle sequences within a band around the
+diagonal; they are similar when the aligned part is at least ``SIMILAR`` of both
+together. Linked documents form a class.
 
-A hub then leaves its bucket, and while the others there are of several classes,
-new hubs are compared with the members of other classes, more of them each time.
-So any two documents of a bucket are compared or known to be of one class.
+The comparisons run in two steps. First each bucket's hub, the member that shares
+most sketches with others, is compared with the other members; this joins a large
+group of copies with as many comparisons as it has members. Then, in buckets that
+still hold several classes, members of different classes are compared. So any two
+documents of a bucket are compared or known to be of one class.
 
-Exact copies share one node from the start. The comparisons of a bucket whose
-members are similar grow with its size, not with its square.
+Each document carries a parity sketch: every shingle flips one of its bits, so two
+sketches differ in no more bits than the documents do in shingles. Pairs that
+differ in too many can't be similar, and their texts are never moved.
 
 Defined results: texts of fewer than five words are one shingle; texts without
 words (null, empty) are one class; the smallest id names the class and its
@@ -36,9 +38,11 @@ from verdant.sources.tables import read_table
 
 SIMILAR = 0.8
 SHINGLE = 5
-FUNCTIONS = 16
-KEPT = 3
-MORE_HUBS = 4  # times as many hubs in each further round
+FUNCTIONS = 24
+KEPT = 6  # so many equal picks are rare below the limit, and 24 tries find 99.9 % of the pairs at 0.8
+PARITY = [f"p{k}" for k in range(16)]  # columns of 64 bits each
+BLOCK = 4096  # members of a bucket that one task compares with the others
+ROUNDING = 1e-9
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, FUNCTIONS + SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -108,20 +112,27 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
     return aligned / (total - aligned)
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each slot: whether an odd number of the shingles falls into it."""
+    slots = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % (64 * len(PARITY)), minlength=64 * len(PARITY))
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``node``, ``n`` and ``keys`` of each row of (node, text)."""
+    """``node``, ``id``, ``n`` (shingles), ``keys`` and the parity sketch of each row of (node, id, text)."""
 
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
             rows = [shingles(x.as_py()) for x in batch.column("text")]
+            bits = np.array([parity(x) for x in rows], np.int64).reshape(len(rows), len(PARITY))
             yield pa.record_batch([
                 batch.column("node"), batch.column("id"), pa.array([len(x) for x in rows], pa.int64()),
-                pa.array([sketches(x) for x in rows], pa.list_(pa.int64())),
-            ], names=["node", "id", "n", "keys"])
+                pa.array([sketches(x) for x in rows], pa.list_(pa.int64())), *(pa.array(x) for x in bits.T),
+            ], names=["node", "id", "n", "keys", *PARITY])
 
-    return docs.mapInArrow(run, "node long, id long, n long, keys array<long>")
+    return docs.mapInArrow(run, "node long, id long, n long, keys array<long>, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def _verified(pairs: DataFrame, least: float) -> DataFrame:
@@ -159,42 +170,64 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _linked(left: DataFrame, nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """``nodes`` with the ``root`` of their class, from the buckets ``left`` (key, node, n, degree, root)."""
-    near = (F.col("n") >= least * F.col("hub.n")) & (F.col("hub.n") >= least * F.col("n"))
-    compared, slots = None, 1
-    while True:
-        # One hub for each slot of a bucket, so that no bucket has to be sorted in one place.
-        slot = F.pmod(F.xxhash64("node"), F.lit(slots))
-        hubs = left.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("degree", "node", "n", "root")).alias("hub"))
-        hubs = hubs.select("key", "hub").checkpoint()
-        ends = [F.struct("degree", "node", "root"), F.struct("hub.degree", "hub.node", "hub.root")]
-        pairs = left.join(hubs, "key").filter(near & (F.col("root") != F.col("hub.root")))
-        pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
-        pairs = pairs.select(F.col("x.node").alias("one"), F.col("y.node").alias("two"),
-                             F.col("x.root").alias("a"), F.col("y.root").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["one", "two"], "left_anti")
-        pairs = pairs.checkpoint()
-        done = pairs.select("one", "two")
-        compared = done if compared is None else compared.union(done)
-
-        wanted = pairs.select(F.explode(F.array("one", "two")).alias("node")).distinct().join(nodes.select("node", "id"), "node")
-        texts = rows.join(broadcast_if_small(wanted), ["node", "id"], "left_semi").select("node", "text")
-        with_texts = pairs.join(texts.toDF("one", "text"), "one").join(texts.toDF("two", "other"), "two")
-        links = _verified(with_texts, least).distinct().checkpoint()
-        left = left.join(hubs.select("key", F.col("hub.node").alias("node")), ["key", "node"], "left_anti")
+def _may_match(least: float) -> Column:
+    """Whether the lengths and parity sketches of ``x`` and ``y`` allow them to be similar."""
+    n, m = F.col("x.n"), F.col("y.n")
+    differ = sum(F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY)
+    return (n >= least * m) & (m >= least * n) & (differ <= (1 - least) / (1 + least) * (n + m) + ROUNDING)
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """The classes (a, b) that the similar ones among the pairs (one, two, a, b) link."""
+    pairs = pairs.distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("one", "two")).alias("node")).distinct().join(nodes.select("node", "id"), "node")
+    texts = rows.join(broadcast_if_small(wanted), ["node", "id"], "left_semi").select("node", "text")
+    with_texts = pairs.join(texts.toDF("one", "text"), "one").join(texts.toDF("two", "other"), "two")
+    return _verified(with_texts, least).distinct().checkpoint()
+
+
+def _hub_pairs(members: DataFrame, least: float) -> DataFrame:
+    """Each member of a bucket with the bucket's hub."""
+    hubs = members.groupBy("key").agg(F.max(F.struct("degree", "node", "n", *PARITY)).alias("hub"))
+    hubs = hubs.select("key", "hub.*")
+    pairs = members.alias("x").join(hubs.alias("y"), "key").filter((F.col("x.node") != F.col("y.node")) & _may_match(least))
+    # The one with more neighbours comes second, so that a hub's pairs meet in one place.
+    ends = [F.struct(f"{side}.degree", f"{side}.node") for side in "xy"]
+    pairs = pairs.select(F.least(*ends)["node"].alias("one"), F.greatest(*ends)["node"].alias("two"))
+    return pairs.select("one", "two", F.col("one").alias("a"), F.col("two").alias("b"))
+
+
+def _class_pairs(members: DataFrame, least: float) -> DataFrame:
+    """The members of different classes that share a bucket.
+
+    Those outside a bucket's largest class are compared with all others, so a
+    large class costs nothing by itself. A large bucket is split into blocks.
+    """
+    sizes = members.groupBy("key", "root").agg(F.count("*").alias("rows"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("rows", "root"))["root"].alias("top"), F.sum("rows").alias("rows"),
+                                     F.count("*").alias("classes")).filter("classes > 1")
+    mixed = mixed.select("key", "top", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(mixed, "key").drop("degree").checkpoint()
+    some = members.filter("root != top").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    every = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    once = (F.col("y.root") == F.col("y.top")) | (F.col("x.node") < F.col("y.node"))
+    pairs = some.alias("x").join(every.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block"))
+                                 & (F.col("x.root") != F.col("y.root")) & once & _may_match(least))
+    ends = [F.struct(f"{side}.node", f"{side}.root") for side in "xy"]
+    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+    return pairs.select(F.col("x.node").alias("one"), F.col("y.node").alias("two"),
+                        F.col("x.root").alias("a"), F.col("y.root").alias("b"))
+
+
+def _linked(members: DataFrame, nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """``nodes`` with the ``root`` of their class, from the buckets' ``members``."""
+    for candidates in (_hub_pairs, _class_pairs):
+        links = _links(candidates(members, least), nodes, rows, least)
         if not links.isEmpty():
             moved = components(links).toDF("root", "to")
-            left, nodes = (x.join(moved, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
-                           for x in (left, nodes))
-            nodes = nodes.checkpoint()
-        left = left.checkpoint()
-        mixed = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        left = left.join(mixed.select("key"), "key", "left_semi").checkpoint()
-        if left.isEmpty():
-            return nodes
-        slots *= MORE_HUBS
+            members, nodes = (x.join(moved, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to").checkpoint()
+                              for x in (members, nodes))
+    return nodes
 
 
 def _node(text_col: str) -> Column:
@@ -212,15 +245,17 @@ def _classified(docs: DataFrame, least: float, id_col: str, text_col: str) -> Da
     rows = docs.select(_node(text_col).alias("node"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
     sketched = _sketched(rows).checkpoint()
     # One node for all copies of a text; its smallest id stands for it.
-    copies = sketched.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("rows"), F.max("n").alias("n"))
-    one_each = sketched.join(copies.select("node", "id"), ["node", "id"], "left_semi").dropDuplicates(["node"])
-    keys = one_each.select("node", "n", F.explode("keys").alias("key"))
+    same = F.any_value(F.struct("n", "keys", *PARITY)).alias("same")
+    nodes = sketched.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("rows"), same)
+    nodes = nodes.select("node", "id", "rows", "same.*").checkpoint()
+    keys = nodes.select("node", F.explode("keys").alias("key"))
 
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     keys = keys.join(shared, "key").checkpoint()
     degree = keys.groupBy("node").agg(F.sum("members").alias("degree"))
-    keys = keys.join(degree, "node").withColumn("root", F.col("node"))
-    members = _linked(keys, copies.withColumn("root", F.col("node")), rows, least)
+    described = nodes.select("node", F.col("node").alias("root"), "n", *PARITY).join(degree, "node")
+    keys = keys.select("key", "node").join(described, "node").checkpoint()
+    members = _linked(keys, nodes.select("node", "id", "rows", F.col("node").alias("root")), rows, least)
     classes = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"),
                                           F.sum("rows").alias("class_size"))
     found = members.select("node", "root").join(classes, "root").drop("root")
