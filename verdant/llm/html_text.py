@@ -56,9 +56,11 @@ SMOOTH = 20.0  # nodes of either kind added to each look, so that rare ones say
 # Of a hundred children of other nodes, and of content, how many are content before any page is seen.
 CHILDREN = (2.0, 80.0)
 
+# No "<" outside quotes, so that the search for a missing ">" ends at the next tag.
+ATTRS = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + RAW.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + RAW.replace(" ", "|") + r")\b" + ATTRS + r">.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<[!?][^<>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*)(?P<attrs>" + ATTRS + ")>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -93,6 +95,7 @@ def parse(page: str) -> list[Node]:
     """The block elements of a page; a parent comes before its children."""
     nodes = [Node("root", [], -1)]
     open_nodes, links, block, at = [0], 0, 0, 0
+    opened = Counter()  # open elements by tag, so that end tags of others cost no search
 
     def text(raw: str) -> None:
         if raw:
@@ -101,9 +104,12 @@ def parse(page: str) -> list[Node]:
             node.linked += len(raw) if links else 0
 
     def close(tags: set[str], within: set[str] = frozenset()) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for k in range(len(open_nodes) - 1, 0, -1):
             tag = nodes[open_nodes[k]].tag
             if tag in tags:
+                opened.subtract(nodes[x].tag for x in open_nodes[k:])
                 del open_nodes[k:]
                 return
             if tag in within:
@@ -138,6 +144,7 @@ def parse(page: str) -> list[Node]:
         names = [w.lower() for x in NAMED.findall(attrs) for w in WORD.findall("".join(x))] if "=" in attrs else []
         nodes.append(Node(tag, names, open_nodes[-1]))
         open_nodes.append(len(nodes) - 1)
+        opened[tag] += 1
     text(page[at:])
     return nodes
 
