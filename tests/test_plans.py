@@ -2,10 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from verdant.operators import profile as P
+from verdant.operators.column_summary import summarize
 from verdant.plans import discovery, governance, grid, profiles, release, social, water
+from verdant.sources.tables import Tables
 
 LAZY_JOBS = [
     water.water_filtered, water.water_collapse, water.keep_latest_water, water.water_qa_filtered,
@@ -46,3 +50,9 @@ def test_header_detection_reads_only_needed_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(grid.ghg_yearly(spark, sf001))
     assert "PushedFilters" in plan
+
+
+def test_only_sheets_with_complete_numeric_rows_are_shuffled(spark, sf001):
+    rows = Tables(spark, sf001).sheet_rows
+    plan = _plan(P.numeric_subset(rows, P.sheet_columns(rows).checkpoint()))
+    assert "LeftSemi" in plan and plan.index("LeftSemi") < plan.index("REPARTITION_BY_COL")
