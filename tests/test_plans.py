@@ -52,6 +52,17 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters" in plan
 
 
+def _shuffles(df) -> list[str]:
+    """What each shuffle of the plan carries."""
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", _plan(df))
+
+
+def test_column_table_shuffles_no_cells_below_the_header(spark, sf001):
+    plan = _plan(P.sheet_columns(Tables(spark, sf001).sheet_rows))
+    carrying = [line for line in _shuffles(P.sheet_columns(Tables(spark, sf001).sheet_rows)) if "c05#" in line]
+    assert len(carrying) == 1 and "EqualTo(row_num,1)" in plan
+
+
 def test_only_sheets_with_complete_numeric_rows_are_shuffled(spark, sf001):
     rows = Tables(spark, sf001).sheet_rows
     plan = _plan(P.numeric_subset(rows, P.sheet_columns(rows).checkpoint()))
