@@ -67,3 +67,15 @@ def test_only_sheets_with_complete_numeric_rows_are_shuffled(spark, sf001):
     rows = Tables(spark, sf001).sheet_rows
     plan = _plan(P.numeric_subset(rows, P.sheet_columns(rows).checkpoint()))
     assert "LeftSemi" in plan and plan.index("LeftSemi") < plan.index("REPARTITION_BY_COL")
+
+
+def test_facts_are_not_shuffled(spark, sf001):
+    t = Tables(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        carried = _shuffles(discovery.discover(t.sheet_rows, t.sheet_catalog, t.sheet_units))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum("c01#" in line for line in carried) == 1
+    assert not any("value_text#" in line for line in carried)
