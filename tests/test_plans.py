@@ -79,3 +79,13 @@ def test_facts_are_not_shuffled(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert sum("c01#" in line for line in carried) == 1
     assert not any("value_text#" in line for line in carried)
+
+
+def test_reload_keeps_the_other_sheets_in_place(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        carried = _shuffles(grid.reloaded_grid(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not any("c01#" in line for line in carried)
