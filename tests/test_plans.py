@@ -7,7 +7,6 @@ import re
 import pytest
 
 from verdant.operators import profile as P
-from verdant.operators.column_summary import summarize
 from verdant.plans import discovery, governance, grid, profiles, release, social, water
 from verdant.sources.tables import Tables
 
@@ -57,6 +56,18 @@ def _shuffles(df) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", _plan(df))
 
 
+# Steps of the profiles over the cells of the grid; ``cols`` is its column table.
+CELL_STEPS = {
+    "value_counts": lambda grid, cols: P.value_counts(P.body_cells(grid)),
+}
+
+
+@pytest.mark.parametrize("step", CELL_STEPS)
+def test_cells_are_shuffled_once(spark, sf001, step):
+    rows = Tables(spark, sf001).sheet_rows
+    assert len(_shuffles(CELL_STEPS[step](rows, P.sheet_columns(rows).checkpoint()))) == 1
+
+
 def test_column_table_shuffles_no_cells_below_the_header(spark, sf001):
     plan = _plan(P.sheet_columns(Tables(spark, sf001).sheet_rows))
     carrying = [line for line in _shuffles(P.sheet_columns(Tables(spark, sf001).sheet_rows)) if "c05#" in line]
@@ -89,3 +100,9 @@ def test_reload_keeps_the_other_sheets_in_place(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert not any("c01#" in line for line in carried)
+
+
+def test_sketches_are_not_shuffled(spark, sf001):
+    rows = Tables(spark, sf001).sheet_rows
+    carried = _shuffles(P.distinct_approx(P.sheet_columns(rows).checkpoint(), P.body_cells(rows)))
+    assert carried and not any("MS[" in line or "buf#" in line for line in carried)
