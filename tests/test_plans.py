@@ -60,6 +60,7 @@ def _shuffles(df) -> list[str]:
 CELL_STEPS = {
     "value_counts": lambda grid, cols: P.value_counts(P.body_cells(grid)),
     "numeric_approx": lambda grid, cols: P.numeric_approx(P.numeric_cells(cols, P.body_cells(grid))),
+    "duplicates": lambda grid, cols: P.duplicates(grid),
 }
 
 
