@@ -59,6 +59,7 @@ def _shuffles(df) -> list[str]:
 # Steps of the profiles over the cells of the grid; ``cols`` is its column table.
 CELL_STEPS = {
     "value_counts": lambda grid, cols: P.value_counts(P.body_cells(grid)),
+    "numeric_weights": lambda grid, cols: P.weigh(P.numeric_cells(cols, P.body_cells(grid))),
     "numeric_approx": lambda grid, cols: P.numeric_approx(P.numeric_cells(cols, P.body_cells(grid))),
     "duplicates": lambda grid, cols: P.duplicates(grid),
 }
