@@ -7,6 +7,7 @@ import re
 import pytest
 
 from verdant.operators import profile as P
+from verdant.operators.column_summary import summarize
 from verdant.plans import discovery, governance, grid, profiles, release, social, water
 from verdant.sources.tables import Tables
 
@@ -62,6 +63,7 @@ CELL_STEPS = {
     "numeric_weights": lambda grid, cols: P.weigh(P.numeric_cells(cols, P.body_cells(grid))),
     "numeric_approx": lambda grid, cols: P.numeric_approx(P.numeric_cells(cols, P.body_cells(grid))),
     "duplicates": lambda grid, cols: P.duplicates(grid),
+    "column_summaries": lambda grid, cols: summarize(grid),
 }
 
 
