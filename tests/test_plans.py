@@ -8,7 +8,7 @@ import pytest
 
 from verdant.operators import profile as P
 from verdant.operators.column_summary import summarize
-from verdant.plans import discovery, governance, grid, profiles, release, social, water
+from verdant.plans import catalog, discovery, governance, grid, profiles, release, social, water
 from verdant.sources.tables import Tables
 
 LAZY_JOBS = [
@@ -111,3 +111,10 @@ def test_sketches_are_not_shuffled(spark, sf001):
     rows = Tables(spark, sf001).sheet_rows
     carried = _shuffles(P.distinct_approx(P.sheet_columns(rows).checkpoint(), P.body_cells(rows)))
     assert carried and not any("MS[" in line or "buf#" in line for line in carried)
+
+
+
+def test_names_are_cut_up_after_they_are_made_distinct(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(catalog.similar_entries(t.sheet_rows.select("year_label", "sheet_name"), t.sheet_catalog))
+    assert not any("array_distinct" in line for line in re.findall(r"Condition : (.*)", plan))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # White space removed when names are compared loosely: ASCII white space plus the
 # Unicode space characters that appear in exported workbooks.
-_WHITE = "[\\s\u00a0\u1680\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]"
+_WHITE = (" \t\n\x0b\f\r\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200c)))
+          + "\u2028\u2029\u202f\u205f\u3000\ufeff")
 
 
 def _col(c: Column | str) -> Column:
@@ -16,7 +17,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_white(c: Column | str) -> Column:
     """Remove leading and trailing white space of every kind."""
-    return F.regexp_replace(_col(c), rf"\A{_WHITE}+|{_WHITE}+\z", "")
+    return F.btrim(_col(c), F.lit(_WHITE))
 
 
 def loose_key(c: Column | str) -> Column:
@@ -39,6 +40,5 @@ def normalize_label(c: Column | str) -> Column:
 
     Percent signs, slashes and sharp s are kept because rules match on them.
     """
-    lowered = F.lower(strip_white(c))
-    collapsed = F.regexp_replace(lowered, rf"{_WHITE}+", " ")
-    return F.translate(collapsed, "\u00e4\u00f6\u00fc", "aou")
+    folded = F.translate(F.lower(strip_white(c)), "\u00e4\u00f6\u00fc" + _WHITE, "aou" + " " * len(_WHITE))
+    return F.regexp_replace(folded, "  +", " ")

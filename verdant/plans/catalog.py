@@ -293,7 +293,8 @@ def similar_entries(sheets: DataFrame, catalog: DataFrame) -> DataFrame:
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         names = rows.select(loose_key(F.col("sheet_name")).alias(name)).distinct()
         found = names.withColumn("pieces", name_pieces(F.col(name)))
-        return found.select(name, F.size("pieces").alias(f"{name}_size"), F.explode("pieces").alias("piece"))
+        # The outer form keeps Spark from testing for empty lists, and so cutting up names, before they are made distinct.
+        return found.select(name, F.size("pieces").alias(f"{name}_size"), F.explode_outer("pieces").alias("piece"))
 
     shared = F.count("*")
     scores = (pieces(sheets, "wanted").join(pieces(catalog, "known"), "piece")
