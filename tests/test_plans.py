@@ -118,3 +118,9 @@ def test_names_are_cut_up_after_they_are_made_distinct(spark, sf001):
     t = Tables(spark, sf001)
     plan = _plan(catalog.similar_entries(t.sheet_rows.select("year_label", "sheet_name"), t.sheet_catalog))
     assert not any("array_distinct" in line for line in re.findall(r"Condition : (.*)", plan))
+
+
+def test_labels_are_normalized_once_for_each_row(spark, sf001):
+    plan = _plan(discovery.discover_facts(spark, sf001))
+    arguments = re.findall(r"\) Generate.*\nInput \[\d+\]: (.*)", plan)
+    assert any("label_norm#" in line for line in arguments)
