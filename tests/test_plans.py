@@ -124,3 +124,8 @@ def test_labels_are_normalized_once_for_each_row(spark, sf001):
     plan = _plan(discovery.discover_facts(spark, sf001))
     arguments = re.findall(r"\) Generate.*\nInput \[\d+\]: (.*)", plan)
     assert any("label_norm#" in line for line in arguments)
+
+
+def test_labels_are_lowered_once_for_each_mart_entry(spark, sf001):
+    plan = _plan(social.mart_entries(Tables(spark, sf001).social_facts))
+    assert plan.count("lower(label_norm") == 1

@@ -33,11 +33,11 @@ def currency_unit(unit: Column) -> Column:
 
 def classify_governance(gov: DataFrame, *keep: str) -> DataFrame:
     """Non-total rows with a value, flagged, with a topic and a metric type; columns in ``keep`` stay."""
-    label = F.lower(F.col("label_norm"))
-    rate = any_keyword(label, GOVERNANCE_RATE)
-    currency = currency_unit(F.col("derived_unit"))
-    kept = gov.filter(F.col("value_num").isNotNull() & ~any_keyword(label, GOVERNANCE_TOTAL))
-    return kept.select(
+    kept = gov.filter(F.col("value_num").isNotNull() & ~any_keyword(F.lower(F.col("label_norm")), GOVERNANCE_TOTAL))
+    # Columns of their own, so each is worked out once for a fact.
+    labelled = kept.withColumns({"_label": F.lower(F.col("label_norm")), "_currency": currency_unit(F.col("derived_unit"))})
+    label, rate, currency = map(F.col, ("_label", "_rate", "_currency"))
+    return labelled.withColumn("_rate", any_keyword(label, GOVERNANCE_RATE)).select(
         "year", "source", "sheet", "row_label", "value_num", "derived_unit", "label_norm",
         rate.cast("int").alias("is_rate_like"),
         currency.cast("int").alias("is_currency_like"),

@@ -65,14 +65,14 @@ def _group(kind: Column, groups: dict[str, str], default: str | None) -> Column:
     return out.otherwise(F.lit(default))
 
 
-def safety_type() -> Column:
+def safety_type(label: Column | None = None) -> Column:
     """Health-and-safety metric of a label, first rule wins, else other."""
-    return match_first(_label(), SAFETY_RULES)
+    return match_first(_label() if label is None else label, SAFETY_RULES)
 
 
-def training_type() -> Column:
+def training_type(label: Column | None = None) -> Column:
     """Training metric of a label: hours per employee, total hours, participants, else other."""
-    label = _label()
+    label = _label() if label is None else label
     core = any_keyword(label, TRAINING_CORE)
     return (
         F.when(core & any_keyword(label, TRAINING_PER_EMPLOYEE), F.lit("hours_per_employee"))
@@ -82,9 +82,9 @@ def training_type() -> Column:
     )
 
 
-def workforce_measure() -> Column:
+def workforce_measure(label: Column | None = None) -> Column:
     """FTE or Persons; NULL for labels that are training, safety, percent-like or unmatched."""
-    label = _label()
+    label = _label() if label is None else label
     skip = (any_keyword(label, TRAINING_KEYWORDS) | any_keyword(label, SAFETY_KEYWORDS)
             | any_keyword(label, WORKFORCE_PERCENT))
     return F.when(~skip, match_first(label, WORKFORCE_RULES, default=None))
@@ -126,16 +126,19 @@ def classify_training(social: DataFrame) -> DataFrame:
 
 
 def mart_entries(social: DataFrame, *keep: str) -> DataFrame:
-    """Every fact once for each mart it counts in: ``(mart, year, metric, v)`` and the columns in ``keep``."""
-    label = _label()
-    value = _value()
-    s_type = safety_type()
-    t_type = training_type()
-    measure = workforce_measure()
-    usable = _usable(value)
+    """Every fact once for each mart it counts in: ``(mart, year, metric, v)`` and the columns in ``keep``.
+
+    The label, the value and the classes are columns of their own first, so each is worked out once for a fact.
+    """
+    label, s_type, t_type, measure = map(F.col, ("_label", "_safety", "_training", "_workforce"))
+    typed = social.select("year_guess", _value().alias("v"), _label().alias("_label"), *keep)
+    classed = typed.select(
+        "year_guess", "v", safety_type(label).alias("_safety"), training_type(label).alias("_training"),
+        workforce_measure(label).alias("_workforce"), any_keyword(label, TRAINING_WORDS).alias("_is_training"),
+        match_any(label, TRAINING_PERCENT).alias("_is_percent"), *keep)
+    usable = _usable(F.col("v"))
     s_group = _group(s_type, SAFETY_GROUPS, None)
-    t_ok = (any_keyword(label, TRAINING_WORDS) & usable
-            & ~((match_any(label, TRAINING_PERCENT) == 1) & (t_type == "hours_total")))
+    t_ok = F.col("_is_training") & usable & ~((F.col("_is_percent") == 1) & (t_type == "hours_total"))
     t_group = _group(t_type, TRAINING_GROUPS, "other")
 
     def entry(cond: Column, mart: Column, metric: Column) -> Column:
@@ -147,10 +150,10 @@ def mart_entries(social: DataFrame, *keep: str) -> DataFrame:
         entry(t_ok & (t_group != "other"), F.lit("training"), t_type),
         entry(usable & measure.isNotNull(), F.lit("workforce"), measure),
     )
-    return social.select(
-        F.col("year_guess").alias("year"), value.alias("v"), *keep,
-        F.explode(F.filter(routes, lambda r: r.isNotNull())).alias("r"),
-    ).select(F.col("r.mart").alias("mart"), "year", F.col("r.metric").alias("metric"), "v", *keep)
+    # The outer form keeps Spark from testing for empty lists first, which would work out all classes again.
+    return classed.select(
+        F.col("year_guess").alias("year"), "v", *keep, F.explode_outer(F.array_compact(routes)).alias("r"),
+    ).filter(F.col("r").isNotNull()).select(F.col("r.mart").alias("mart"), "year", F.col("r.metric").alias("metric"), "v", *keep)
 
 
 def social_marts(social: DataFrame) -> DataFrame:

@@ -41,14 +41,14 @@ DEFAULT_FACTORS = [("m³", "m³", "1"), ("m3", "m³", "1"), ("l", "m³", "0.001"
 
 def tag_water(facts: DataFrame) -> DataFrame:
     """Add the five 0/1 flags tested on the upper-cased label (NULL as empty)."""
-    label = F.upper(F.coalesce(F.col("row_label"), F.lit("")))
-    return facts.withColumns({
+    label = F.col("_label")
+    return facts.withColumn("_label", F.upper(F.coalesce(F.col("row_label"), F.lit("")))).withColumns({
         "is_rate_like": match_any(label, WATER_RATE),
         "is_intensity_like": match_any(label, WATER_INTENSITY),
         "is_index_like": match_any(label, WATER_INDEX),
         "is_total_like": match_any(label, WATER_TOTAL),
         "is_note_like": match_any(label, WATER_NOTE),
-    })
+    }).drop("_label")
 
 
 def filter_water(tagged: DataFrame) -> DataFrame:
