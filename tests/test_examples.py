@@ -177,3 +177,12 @@ def test_duplicates_and_shares(spark):
     cols = P.sheet_columns(many)
     cats = P.categories(cols, P.value_counts(P.body_cells(many))).collect()
     assert len(cats) == 10 and {r.share for r in cats} == {10.0}
+
+
+def test_rows_with_the_same_texts_in_other_columns_are_no_duplicates(spark):
+    from verdant.operators import profile as P
+    from verdant.sources.tables import GRID_DDL
+
+    rows = [("S", k, *cells, *[None] * 26, "f.xlsx", 2024) for k, cells in
+            enumerate([("head", None), ("a", None), (None, "a"), ("a", None), ("", "a")], start=1)]
+    assert P.duplicates(spark.createDataFrame(rows, GRID_DDL)).first().duplicate_rows == 1

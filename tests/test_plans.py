@@ -113,6 +113,9 @@ def test_sketches_are_not_shuffled(spark, sf001):
     assert carried and not any("MS[" in line or "buf#" in line for line in carried)
 
 
+def test_duplicates_shuffle_no_texts(spark, sf001):
+    assert not any("c01#" in line for line in _shuffles(P.duplicates(Tables(spark, sf001).sheet_rows)))
+
 
 def test_names_are_cut_up_after_they_are_made_distinct(spark, sf001):
     t = Tables(spark, sf001)
