@@ -186,3 +186,10 @@ def test_rows_with_the_same_texts_in_other_columns_are_no_duplicates(spark):
     rows = [("S", k, *cells, *[None] * 26, "f.xlsx", 2024) for k, cells in
             enumerate([("head", None), ("a", None), (None, "a"), ("a", None), ("", "a")], start=1)]
     assert P.duplicates(spark.createDataFrame(rows, GRID_DDL)).first().duplicate_rows == 1
+
+
+def test_only_plain_numbers_have_a_number_key(spark):
+    from verdant.operators import profile as P
+
+    texts = spark.createDataFrame([(" 1.0",), ("1",), ("1e5",), ("NaN",), ("a",)], "t string")
+    assert [r.key for r in texts.select(P.number_key(F.col("t")).alias("key")).collect()] == ["1.0", "1.0", None, None, None]
