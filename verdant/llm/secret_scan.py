@@ -11,7 +11,10 @@ candidates may be secrets, so nothing is learned from them. The outputs are
 calibrated on findings kept apart; the threshold is ``SURE``, or lower where that is
 needed to find ``RECALL`` of those.
 
-The network learns from at most ``SAMPLE`` documents; all documents are scanned in full.
+The network learns from the examples of all documents, dealt out in groups of about
+``GROUP``. In each round every group improves a copy of the network, and the copies'
+weighted mean starts the next round. Each example of the rarer kind is in several groups
+if otherwise some would have few of them.
 
 Defined results: null and empty texts have no findings; without findings to
 learn from, only the rules apply; repeated rows are scanned once each.
@@ -28,8 +31,9 @@ from pyspark.sql import functions as F
 
 from verdant.sources.tables import read_table
 
-SAMPLE = 20_000
-EXAMPLES = 4_000
+GROUP = 20_000
+ROUNDS = 12
+LEAST = 20  # examples of each kind, without which nothing is learned
 RECALL = 0.98
 SURE = 0.9
 KINDS = ("assign", "access", "hex", "learned")
@@ -86,6 +90,17 @@ class Network:
         self.conv = rng.normal(0, 0.3, (SPAN, CODES, FILTERS)).astype(np.float32)
         self.out = rng.normal(0, 0.1, 3 * FILTERS).astype(np.float32)
         self.bias, self.scale, self.shift, self.threshold = 0.0, 1.0, 0.0, 2.0
+        self.steps = [np.full_like(self.conv, 1e-3), np.full_like(self.out, 1e-3)]  # squares of all steps so far
+
+    def state(self) -> np.ndarray:
+        """All that ``fit`` changes, as one row of numbers."""
+        return np.concatenate([x.ravel() for x in (self.conv, self.out, *self.steps, np.float32([self.bias]))])
+
+    def load(self, state: np.ndarray) -> None:
+        for own in (self.conv, self.out, *self.steps):
+            own[...] = state[:own.size].reshape(own.shape)
+            state = state[own.size:]
+        self.bias = float(state[0])
 
     def _forward(self, x: np.ndarray):
         size = WIDTH - SPAN + 1
@@ -99,12 +114,11 @@ class Network:
     def probability(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(x) + self.shift, -30, 30)))
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 12, rate: float = 0.05) -> None:
-        """Gradient descent with Adagrad steps on the logistic loss."""
-        rng, batch = np.random.default_rng(2), 128
-        seen = [np.full_like(self.conv, 1e-3), np.full_like(self.out, 1e-3)]
+    def fit(self, x: np.ndarray, y: np.ndarray, turn: int = 0, rate: float = 0.05) -> None:
+        """One pass of gradient descent with Adagrad steps on the logistic loss; ``turn`` decides the order."""
+        order, batch = np.random.default_rng(turn).permutation(len(x)), 128
         balance = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) * len(y)
-        for order in (rng.permutation(len(x)) for _ in range(rounds)):
+        if len(x):
             for rows in np.split(order, range(batch, len(order), batch)):
                 act, pooled = self._forward(x[rows])
                 p = 1 / (1 + np.exp(-np.clip(pooled @ self.out + self.bias, -30, 30)))
@@ -117,31 +131,37 @@ class Network:
                 grad[n, act[:, :BEFORE - SPAN + 1].argmax(1), f] += back[:, 2 * FILTERS:]
                 grad *= act > 0
                 steps = [np.zeros_like(self.conv), pooled.T @ error + 1e-4 * self.out]
-                for k in range(SPAN):
-                    np.add.at(steps[0][k], x[rows, k:k + act.shape[1]], grad)
-                for weights, step, total in zip((self.conv, self.out), steps, seen, strict=True):
+                grad = grad.reshape(-1, FILTERS)
+                for k in range(SPAN):  # the sum for each character, over places sorted by character
+                    codes = x[rows, k:k + act.shape[1]].ravel()
+                    places = np.argsort(codes, kind="stable")
+                    begin = np.flatnonzero(np.diff(codes[places], prepend=np.uint8(CODES)))
+                    steps[0][k][codes[places[begin]]] = np.add.reduceat(grad[places], begin)
+                for weights, step, total in zip((self.conv, self.out), steps, self.steps, strict=True):
                     total += step ** 2
                     weights -= rate * step / np.sqrt(total)
                 self.bias -= rate * float(error.sum())
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray, recall: float = RECALL) -> None:
-        """Fit the outputs to the observed shares (Platt), then set a threshold that keeps ``recall``."""
-        z = self.logits(x)
+    def calibrate(self, z: np.ndarray, y: np.ndarray, n: np.ndarray, recall: float = RECALL) -> None:
+        """Fit the outputs to the observed shares (Platt), then set a threshold that keeps ``recall``.
+
+        ``n`` examples of kind ``y`` have the output ``z``. Both kinds count the same.
+        """
+        weight = np.where(y == 1, n / n[y == 1].sum(), n / n[y == 0].sum()) * 500
         design, w = np.column_stack([z, np.ones(len(z))]), np.array([1.0, 0.0])
         for _ in range(20):
             p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-            w -= np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), design.T @ (p - y) + 0.01 * w)
+            w -= np.linalg.solve((design * (weight * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2),
+                                 design.T @ (weight * (p - y)) + 0.01 * w)
         if w[0] > 0:
             self.scale, self.shift = map(float, w)
-        found = np.sort(self.probability(x[y == 1]))[::-1]
-        self.threshold = min(SURE, float(found[int(np.ceil(recall * len(found))) - 1]))
+        order = np.flatnonzero(y == 1)[np.argsort(-z[y == 1])]
+        last = z[order[np.searchsorted(np.cumsum(n[order]), recall * n[order].sum())]]
+        self.threshold = min(SURE, float(1 / (1 + np.exp(-np.clip(self.scale * last + self.shift, -30, 30)))))
 
 
 def train(docs: DataFrame, text_col: str = "text") -> Network | None:
-    """A network taught by the rules' findings in a sample of ``docs``; None without enough of them."""
-    total = max(1, docs.count())
-    share = int(min(1.0, SAMPLE / total) * 1_000_000)
-    sample = docs.select(F.col(text_col).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    """A network taught by the rules' findings in all of ``docs``; None without enough of them."""
 
     def examples(batches):
         import pyarrow as pa
@@ -168,18 +188,61 @@ def train(docs: DataFrame, text_col: str = "text") -> Network | None:
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())],
                                   names=["secret", "window"])
 
-    seen = sample.mapInArrow(examples, "secret int, window binary").distinct()
-    chosen = [seen.filter(F.col("secret") == k).orderBy(F.xxhash64("window")).limit(EXAMPLES).collect() for k in (1, 0)]
-    if min(map(len, chosen)) < 20:
+    texts = docs.select(F.col(text_col).alias("text"))
+    seen = texts.mapInArrow(examples, "secret int, window binary").distinct()
+    # A quarter is kept apart for calibration.
+    seen = seen.withColumn("apart", F.pmod(F.shiftright(F.xxhash64("window"), 32), F.lit(4)) == 0).checkpoint()
+    sizes = {0: 0, 1: 0} | {r["secret"]: r["count"] for r in seen.groupBy("secret").count().collect()}
+    rare, common = sorted(sizes, key=sizes.get)
+    if sizes[rare] < LEAST:
         return None
-    rows = [r for pair in zip(*chosen, strict=False) for r in pair]
-    rows += max(chosen, key=len)[len(rows) // 2:]
-    x = np.array([np.frombuffer(r["window"], np.uint8) for r in rows])
-    y = np.array([r["secret"] for r in rows])
-    kept = np.arange(len(y)) // 2 % 4 == 0  # a quarter for calibration
+    return _calibrated(seen, _taught(seen, rare, -(-sizes[common] // GROUP), sizes[common] // (4 * sizes[rare])))
+
+
+def _taught(seen: DataFrame, rare: int, groups: int, copies: int) -> Network:
+    """A network after ``ROUNDS`` passes over the examples in ``groups``; those of kind ``rare`` are in up to ``copies`` groups."""
+    more = F.when(F.col("secret") == rare, max(1, min(groups, copies)) - 1).otherwise(0)
+    dealt = seen.filter(~F.col("apart")).select("secret", "window", F.explode(F.sequence(F.lit(0), more)).alias("copy"))
+    group = F.pmod(F.pmod(F.xxhash64("window"), F.lit(groups)) + F.col("copy"), F.lit(groups))
+    dealt = dealt.select("secret", "window", group.alias("group")).repartition(groups, "group").checkpoint()
     network = Network()
-    network.fit(x[~kept], y[~kept])
-    network.calibrate(x[kept], y[kept])
+    for turn in range(ROUNDS):
+
+        def improve(batches, network=network, turn=turn):
+            import pyarrow as pa
+
+            if held := [batch for batch in batches if batch.num_rows]:
+                rows = pa.Table.from_batches(held).sort_by("window")
+                network.fit(_windows(rows["window"]), rows["secret"].to_numpy(), turn)
+                yield pa.record_batch([pa.array([len(rows)], pa.int64()), pa.array([network.state().tobytes()], pa.binary())],
+                                      names=["n", "state"])
+
+        learned = dealt.mapInArrow(improve, "n long, state binary").collect()  # one row for each group
+        network.load(np.average([np.frombuffer(r["state"], np.float32) for r in learned], axis=0, weights=[r["n"] for r in learned]))
+    return network
+
+
+def _windows(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, WIDTH)
+
+
+def _calibrated(seen: DataFrame, network: Network) -> Network:
+    """``network`` with its outputs calibrated on the examples kept apart, or on all if a kind is missing there."""
+
+    def outputs(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            windows = _windows(batch.column("window"))
+            z = [network.logits(windows[at:at + 1024]) for at in range(0, len(windows), 1024)]
+            z = np.floor(100 * np.concatenate([np.zeros(0), *z])).astype(np.int64)
+            yield pa.record_batch([batch.column("secret"), batch.column("apart"), pa.array(z)], names=["secret", "apart", "z"])
+
+    # Hundredths are fine enough, and there are few different ones.
+    counts = seen.mapInArrow(outputs, "secret int, apart boolean, z long").groupBy("secret", "apart", "z").count().collect()
+    apart = [r for r in counts if r["apart"]]
+    y, z, n = np.array([(r["secret"], r["z"] / 100, r["count"]) for r in (apart if len({r["secret"] for r in apart}) == 2 else counts)]).T
+    network.calibrate(z, y, n)
     return network
 
 
