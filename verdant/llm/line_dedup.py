@@ -13,6 +13,9 @@ their pairs: first each set is compared with the earliest one that shares its
 smallest or largest hash or its rarest word, then those that are left are
 joined with each other. After that no two kept lines are similar, and each
 removed line had a similar one before it, by document id and line number.
+One similar line is enough to remove a line, so the join gives only the most
+promising one for each. Where that one fails and there are others, a longer
+sketch sorts them out before they are compared in full.
 
 Words stand between white space of any kind. Text written without spaces, as in
 Chinese, is one word, so such lines are found when they are equal.
@@ -44,6 +47,7 @@ RANK_SLOTS = 1 << 18  # words are counted in so many hash slots
 HASH_BITS = 40
 LINES_PER_TEXT = 1 << 31
 ROUNDING = 1e-9
+LONG_SKETCH = 32  # a long sketch has so many times 64 bits
 
 
 def _is_short(line: Column) -> Column:
@@ -52,7 +56,12 @@ def _is_short(line: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SPACE), "")
+    # Splitting at a single character is several times faster than at a pattern.
+    plain = F.octet_length(text) == F.length(text)
+    for space in "\t\r\v\f":
+        plain = plain & ~F.contains(text, F.lit(space))
+    at_spaces = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+    return F.array_remove(F.when(plain, at_spaces).otherwise(F.split(text, SPACE)), "")
 
 
 def word_ranks(texts: DataFrame) -> bytes:
@@ -96,12 +105,20 @@ def line_sets(texts: DataFrame) -> DataFrame:
     return sets.groupBy("whole", "n", "prefix", "marks", "even", "odd").agg(F.min("at").alias("at")).drop("whole")
 
 
-def _may_match(one: str, two: str) -> Column:
-    """Length filter, and the number of words in which two sets can differ at most."""
-    n, m = F.col(f"{one}.n"), F.col(f"{two}.n")
-    differ = sum(F.bit_count(F.col(f"{one}.{x}").bitwiseXOR(F.col(f"{two}.{x}"))) for x in ("even", "odd"))
-    return ((n >= SIMILAR * m) & (m >= SIMILAR * n)
-            & (differ <= (1 - SIMILAR) / (1 + SIMILAR) * (n + m) + ROUNDING))
+def _differ() -> Column:
+    """The number of words in which two sets differ at least."""
+    return sum(F.bit_count(F.col(f"x.{k}").bitwiseXOR(F.col(f"y.{k}"))) for k in ("even", "odd"))
+
+
+def _may_differ() -> Column:
+    """The number of words in which two similar sets differ at most."""
+    return (1 - SIMILAR) / (1 + SIMILAR) * (F.col("x.n") + F.col("y.n")) + ROUNDING
+
+
+def _may_match() -> Column:
+    """Whether x comes after y and the sizes and sketches of both allow that they are similar."""
+    n, m = F.col("x.n"), F.col("y.n")
+    return (F.col("x.at") > F.col("y.at")) & (n >= SIMILAR * m) & (m >= SIMILAR * n) & (_differ() <= _may_differ())
 
 
 def _may_reach() -> Column:
@@ -110,17 +127,42 @@ def _may_reach() -> Column:
     return F.least(n - i, m - j) + F.least(i, j) >= SIMILAR / (1 + SIMILAR) * (n + m) - ROUNDING
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidates(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Pairs of lines that share a rare word and may be similar, once for each such word."""
+    pairs = x.alias("x").join(y.alias("y"), F.col("x.word") == F.col("y.word"))
+    return pairs.filter(_may_match() & _may_reach())
+
+
+def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The hashed words of some lines: ``at`` and ``words``."""
+    found = _lines(texts).join(broadcast_if_small(lines), "at", "left_semi")
+    return found.select("at", _hashes("line").alias("words")).dropDuplicates(["at"]).checkpoint()
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, words: DataFrame | None = None) -> DataFrame:
     """The later lines of the pairs (``at``, ``other``) whose full similarity is high enough."""
     pairs = pairs.distinct().checkpoint()
-    needed = broadcast_if_small(pairs.select(F.explode(F.array("at", "other")).alias("at")).distinct())
-    one = _lines(texts).join(needed, "at", "left_semi").select("at", _hashes("line").alias("words"))
-    one = one.dropDuplicates(["at"]).checkpoint()
+    if words is None:
+        words = _word_sets(pairs.select("at").union(pairs.select("other")).distinct(), texts)
     shared = F.size(F.array_intersect("words", "others"))
-    checked = pairs.join(one, "at").join(one.toDF("other", "others"), "other")
+    checked = pairs.join(words, "at").join(words.toDF("other", "others"), "other")
     return checked.filter(shared >= SIMILAR * (F.size("words") + F.size("others") - shared)).select("at").distinct().checkpoint()
 
 
+def _similar_to_any(lines: DataFrame, postings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of a few ``lines`` that are similar to any earlier one: ``at``."""
+    own = postings.join(broadcast_if_small(lines), "at", "left_semi")
+    near = postings.join(broadcast_if_small(own.select("word").distinct()), "word", "left_semi")
+    others = _candidates(own, near).select("y.at").distinct()
+    words = _word_sets(lines.union(others).distinct(), texts)
+    sketch = ("transform(sequence(0, {0} - 1), k -> aggregate(filter(words, w -> pmod(w, {0}L) = k), 0L, "
+              "(bits, w) -> bits ^ shiftleft(1L, cast(pmod(shiftright(w, 16), 64L) as int))))")
+    long = words.select("at", F.expr(sketch.format(LONG_SKETCH)).alias("long")).checkpoint()
+    differ = F.aggregate(F.zip_with("x.long", "y.long", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    pairs = _candidates(own.join(long, "at"), near.join(long, "at")).filter(differ <= _may_differ())
+    return _similar(pairs.select("x.at", F.col("y.at").alias("other")), texts, words)
+
+
 def kept_lines(texts: DataFrame) -> DataFrame:
     """The lines that stay, among those long enough: ``at``."""
     spark = texts.sparkSession
@@ -128,18 +170,23 @@ def kept_lines(texts: DataFrame) -> DataFrame:
     line_sets(texts).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    marked = sets.select("at", "n", "even", "odd", F.explode("marks").alias("mark"))
-    first = marked.groupBy("mark").agg(F.min(F.struct("at", "n", "even", "odd")).alias("first"), F.count("*").alias("sets"))
-    pairs = marked.alias("x").join(first.filter("sets > 1").select("mark", "first.*").alias("y"), "mark")
-    pairs = pairs.filter((F.col("x.at") > F.col("y.at")) & _may_match("x", "y"))
+    # The first set of each mark is found where the join needs the sets, so they are shuffled once.
+    marked = sets.select("at", "n", "even", "odd", F.explode("marks").alias("mark")).repartition("mark")
+    first = marked.groupBy("mark").agg(F.min("at").alias("at"), *(F.min_by(c, "at").alias(c) for c in ("n", "even", "odd")),
+                                       F.count("*").alias("sets"))
+    pairs = marked.alias("x").join(first.filter("sets > 1").alias("y"), "mark").filter(_may_match())
     left = sets.join(broadcast_if_small(_similar(pairs.select("x.at", F.col("y.at").alias("other")), texts)), "at", "left_anti")
 
     # Both sides are the same table, so it is shuffled once.
     postings = left.select("at", "n", "even", "odd", F.posexplode("prefix").alias("i", "word"))
-    pairs = postings.alias("x").join(postings.alias("y"), F.col("x.word") == F.col("y.word"))
-    pairs = pairs.filter((F.col("x.at") > F.col("y.at")) & _may_match("x", "y") & _may_reach())
-    similar = _similar(pairs.select("x.at", F.col("y.at").alias("other")), texts)
-    return left.select("at").join(broadcast_if_small(similar), "at", "left_anti")
+    best = _candidates(postings, postings).groupBy("x.at").agg(
+        F.min_by("y.at", _differ() / _may_differ()).alias("other"), (F.min("y.at") < F.max("y.at")).alias("more")).checkpoint()
+    similar = _similar(best.select("at", "other"), texts)
+    unsure = best.filter("more").join(similar, "at", "left_anti").select("at").checkpoint()
+    kept = left.select("at").join(broadcast_if_small(similar), "at", "left_anti")
+    if unsure.isEmpty():
+        return kept
+    return kept.join(broadcast_if_small(_similar_to_any(unsure, postings, texts)), "at", "left_anti")
 
 
 def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
